@@ -50,3 +50,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor does not replay the whole loop."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_KEY = "spark.quarry.pyfiles"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per session.
+
+    Operators that run Python inside tasks call this; the archive goes to the shared folder.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    archive = shutil.make_archive(os.path.join(target.replace("file:", ""), "quarry"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
