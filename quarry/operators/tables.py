@@ -243,3 +243,20 @@ def run_models(spark: SparkSession, models: Mapping[str, str], depends_on: Mappi
         else:
             df.createOrReplaceTempView(name)
     return order
+
+
+def register_keys(spark: SparkSession, registry: str, offered: DataFrame, keys: Sequence[str]) -> int:
+    """Append only the offered keys the registry does not hold yet (exact comparison), with the
+    offered row's other columns; repeats within the offer keep their earliest row. Returns the
+    number of keys added; offering the same keys again adds nothing."""
+    cols = offered.columns
+    other = [c for c in cols if c not in keys]
+    first = offered.groupBy(*keys).agg(F.min_by(F.struct(*other), F.struct(*other)).alias("_r")).select(
+        *keys, *[F.col(f"_r.{c}").alias(c) for c in other]) if other else offered.select(*keys).distinct()
+    if not spark.catalog.tableExists(registry):
+        first.limit(0).write.saveAsTable(registry)
+    new = cut_lineage(first.join(spark.table(registry).select(*keys), list(keys), "left_anti").select(*cols))
+    n = new.count()
+    if n:
+        align_to(new, spark.table(registry).schema).write.insertInto(registry)
+    return n
