@@ -232,3 +232,44 @@ def tick_summary(ticks: DataFrame) -> DataFrame:
 def daily_counts(events: DataFrame, by: Sequence[str] = ("event_type",)) -> DataFrame:
     """Events per UTC day (null timestamps under a null day) and the given columns."""
     return events.groupBy(F.to_date("timestamp").alias("day"), *by).agg(F.count(F.lit(1)).alias("n_events"))
+
+
+def read_slice(df: DataFrame, columns: Sequence[str], time_col: str | None = None, start: datetime | None = None,
+               end: datetime | None = None, partition_col: str | None = None,
+               keys: Sequence[str] | None = None) -> DataFrame:
+    """Chosen columns of rows within ``[start, end)`` on ``time_col`` and/or whose partition is in
+    ``keys``. Every condition given must hold; a given but empty key list selects nothing; a null
+    time never falls in a range. The result keeps its columns and types when empty."""
+    cond = F.lit(True)
+    if start is not None:
+        cond &= F.coalesce(F.col(time_col) >= F.lit(start).cast("timestamp_ntz"), F.lit(False))
+    if end is not None:
+        cond &= F.coalesce(F.col(time_col) < F.lit(end).cast("timestamp_ntz"), F.lit(False))
+    if keys is not None:
+        cond &= F.col(partition_col).isin(list(keys)) if keys else F.lit(False)
+    return df.where(cond).select(*columns)
+
+
+def backfill_progress(tags: DataFrame, runs: DataFrame, events: DataFrame, tag_key: str = "sys/backfill") -> DataFrame:
+    """Per backfill and dataset: partitions targeted (planned by its runs), done (written by one of
+    its runs), failed (not done, and a planning run failed or was canceled) and in progress."""
+    members = tags.where(F.col("key") == tag_key).select("run_id", F.col("value").alias("backfill_id")).distinct()
+    state = runs.select("run_id", "status")
+    planned = events.where((F.col("event_type") == "ASSET_MATERIALIZATION_PLANNED")).select(
+        "run_id", "asset_key", "partition").join(members, "run_id").join(state, "run_id", "left")
+    targeted = planned.groupBy("backfill_id", "asset_key", "partition").agg(
+        F.bool_or(F.coalesce(F.col("status").isin(*FAILED_RUN_STATUSES), F.lit(False))).alias("_failed_run"))
+    written = events.where(F.col("event_type") == "ASSET_MATERIALIZATION").select(
+        "run_id", "asset_key", "partition").join(members, "run_id").select(
+        "backfill_id", "asset_key", "partition").distinct().withColumn("_done", F.lit(True))
+    keyed = targeted.join(written, [targeted["backfill_id"] == written["backfill_id"],
+                                    targeted["asset_key"].eqNullSafe(written["asset_key"]),
+                                    targeted["partition"].eqNullSafe(written["partition"])], "left").select(
+        targeted["backfill_id"], targeted["asset_key"], "_failed_run", "_done")
+    done = F.coalesce(F.col("_done"), F.lit(False))
+    return keyed.groupBy("backfill_id", "asset_key").agg(
+        F.count(F.lit(1)).alias("n_targeted"),
+        F.count_if(done).alias("n_done"),
+        F.count_if(~done & F.col("_failed_run")).alias("n_failed"),
+        F.count_if(~done & ~F.col("_failed_run")).alias("n_in_progress"),
+    )

@@ -262,3 +262,43 @@ SELECT coalesce(e.asset_key, d.asset_key) AS asset_key, coalesce(n_events, 0) AS
 FROM e FULL JOIN d ON e.asset_key = d.asset_key
 WHERE coalesce(e.asset_key, d.asset_key) NOT IN (SELECT asset_key FROM asset_keys)
 """
+
+
+def partition_slice_read(spark: SparkSession, tables_dir: str, asset_key: str = '["stream","telemetry_hourly"]',
+                         start: datetime | None = datetime(2024, 2, 1), end: datetime | None = datetime(2024, 3, 1),
+                         keys: list[str] | None = None) -> DataFrame:
+    """Writes of one dataset inside a time range and/or a list of partition keys."""
+    writes = materializations(spark, tables_dir).where(F.col("asset_key") == asset_key)
+    return history.read_slice(writes, ["id", "partition", "timestamp"], "timestamp", start, end, "partition", keys)
+
+
+def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per backfill and dataset: partitions targeted, done, failed and in progress."""
+    return history.backfill_progress(read(spark, tables_dir, "run_tags"), current_runs(spark, tables_dir),
+                                     events_once(spark, tables_dir))
+
+
+PARTITION_SLICE_READ_SQL = f"""
+SELECT id, partition, timestamp FROM ({NORMALIZED_EVENTS_SQL})
+WHERE event_type = 'ASSET_MATERIALIZATION' AND asset_key = '["stream","telemetry_hourly"]'
+  AND timestamp >= TIMESTAMP '2024-02-01 00:00:00' AND timestamp < TIMESTAMP '2024-03-01 00:00:00'
+"""
+
+BACKFILL_PROGRESS_SQL = f"""
+WITH e AS ({NORMALIZED_EVENTS_SQL}),
+m AS (SELECT DISTINCT run_id, value AS backfill_id FROM run_tags WHERE key = 'sys/backfill'),
+r AS (SELECT run_id, arg_max(status, update_timestamp) AS status FROM run_updates GROUP BY run_id),
+t AS (SELECT m.backfill_id, e.asset_key, e.partition,
+             bool_or(coalesce(r.status IN ('FAILURE', 'CANCELED'), false)) AS failed_run
+      FROM e JOIN m USING (run_id) LEFT JOIN r USING (run_id)
+      WHERE e.event_type = 'ASSET_MATERIALIZATION_PLANNED' GROUP BY ALL),
+w AS (SELECT DISTINCT m.backfill_id, e.asset_key, e.partition FROM e JOIN m USING (run_id)
+      WHERE e.event_type = 'ASSET_MATERIALIZATION'),
+k AS (SELECT t.*, w.backfill_id IS NOT NULL AS done FROM t LEFT JOIN w
+      ON t.backfill_id = w.backfill_id AND t.asset_key IS NOT DISTINCT FROM w.asset_key
+     AND t.partition IS NOT DISTINCT FROM w.partition)
+SELECT backfill_id, asset_key, count(*) AS n_targeted, count(*) FILTER (WHERE done) AS n_done,
+       count(*) FILTER (WHERE NOT done AND failed_run) AS n_failed,
+       count(*) FILTER (WHERE NOT done AND NOT failed_run) AS n_in_progress
+FROM k GROUP BY backfill_id, asset_key
+"""

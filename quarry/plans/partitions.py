@@ -259,3 +259,39 @@ SELECT id, strftime(t, '%Y-%m-%d-%H:00') AS hour_key, strftime(t, '%Y-%m-%d') AS
        strftime(date_trunc('month', t), '%Y-%m-%d') AS month_key
 FROM l
 """
+
+
+def partition_materialize(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, n_partitions: int = 7) -> DataFrame:
+    """Materialize the last ``n_partitions`` daily partitions of the daily dataset with the most
+    time-partitioned parent links: gather each child partition's mapped parent partitions' writes,
+    summarise them with a user function, validate the result and replace exactly those partitions
+    of the dataset's table."""
+    from quarry.operators import quality as q, tables as T
+    from quarry.operators.udf import apply_transform
+    from quarry.plans.maintenance import scratch_schema
+
+    links = time_partition_mapping(spark, tables_dir, as_of)
+    cat = catalog(spark, tables_dir)
+    daily = cat.where(F.col("partitions_def") == "daily").select(F.col("asset_key").alias("child_key"))
+    ranked = links.join(daily, "child_key").groupBy("child_key").count().orderBy(F.desc("count"), "child_key")
+    child = ranked.first()["child_key"]
+    cal = P.calendar(cat.where(F.col("asset_key") == child), as_of)
+    chosen = [r[0] for r in cal.orderBy(F.desc("idx")).limit(n_partitions).select("partition_key").collect()]
+    wanted = links.where((F.col("child_key") == child) & F.col("child_partition").isin(chosen))
+    writes = materializations(spark, tables_dir).select(
+        F.col("asset_key").alias("parent_key"), F.col("partition").alias("parent_partition"), "id", "run_id")
+    inputs = wanted.join(writes, ["parent_key", "parent_partition"], "left")
+
+    def summarise(df: DataFrame) -> DataFrame:
+        return df.groupBy(F.col("child_partition").alias("partition")).agg(
+            F.count_distinct("parent_key", "parent_partition").alias("n_parent_partitions"),
+            F.count("id").alias("n_parent_writes"), F.count_distinct("run_id").alias("n_parent_runs"))
+
+    contract = [q.ColumnContract("partition", "string", non_nullable=True, unique=True, categories=chosen),
+                q.ColumnContract("n_parent_writes", "integer", non_nullable=True, min_value=0)]
+    result = apply_transform(inputs, summarise, output_contract=contract).withColumn("asset_key", F.lit(child))
+    table = f"{scratch_schema(spark, 'materialize')}.dataset_partitions"
+    rows = result.select("asset_key", "n_parent_partitions", "n_parent_writes", "n_parent_runs", "partition")
+    T.replace_slices(spark, table, rows, "partition", chosen)
+    T.replace_slices(spark, table, rows, "partition", chosen)
+    return spark.table(table)
