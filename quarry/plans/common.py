@@ -89,11 +89,23 @@ def census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "school_census")
 
 
-def events_once(spark: SparkSession, tables_dir: str, normalize: bool = True) -> DataFrame:
-    """The event log with one row per id (copies of an id are identical) and, by default, the
-    dataset key in canonical JSON form."""
-    ev = read(spark, tables_dir, "event_logs").dropDuplicates(["id"])
-    if normalize:
+EVENT_COLUMNS = ["id", "run_id", "event_type", "timestamp", "step_key", "asset_key", "partition"]
+
+
+def events_once(spark: SparkSession, tables_dir: str, normalize: bool = True, where=None,
+                columns: list[str] | None = None) -> DataFrame:
+    """The event log with one row per id and, by default, the dataset key in canonical JSON form.
+
+    Copies of an id are identical rows, so a filter applied before deduplication selects the same
+    events and reaches the Parquet scan, and ``distinct`` on the needed columns deduplicates with
+    a hash aggregation (partial before the shuffle). The large ``event`` body is left out unless
+    asked for.
+    """
+    ev = read(spark, tables_dir, "event_logs")
+    if where is not None:
+        ev = ev.where(where)
+    ev = ev.select(*(columns or EVENT_COLUMNS)).distinct()
+    if normalize and "asset_key" in ev.columns:
         ev = ev.withColumn("asset_key", json_key("asset_key"))
     return ev
 
@@ -112,8 +124,10 @@ def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "asset_deps").dropDuplicates(["parent_key", "child_key"])
 
 
-def materializations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events_once(spark, tables_dir).where(F.col("event_type") == "ASSET_MATERIALIZATION")
+def materializations(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Dataset writes, one row per id, canonical keys (optionally only some columns besides id)."""
+    cols = ["id", *[c for c in columns if c != "id"]] if columns else None
+    return events_once(spark, tables_dir, where=F.col("event_type") == "ASSET_MATERIALIZATION", columns=cols)
 
 
 def visible(events: DataFrame, assets: DataFrame) -> DataFrame:

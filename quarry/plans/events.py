@@ -20,17 +20,20 @@ def run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def step_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end, final status and attempts of every step of every run."""
-    return history.step_stats(events_once(spark, tables_dir, normalize=False))
+    steps = F.col("run_id").isNotNull() & F.col("step_key").isNotNull()
+    return history.step_stats(events_once(spark, tables_dir, normalize=False, where=steps))
 
 
 def step_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time intervals of every step attempt."""
-    return history.step_attempts(events_once(spark, tables_dir, normalize=False))
+    marks = F.col("event_type").isin(*history.ATTEMPT_OPEN_TYPES, *history.ATTEMPT_CLOSE_TYPES)
+    return history.step_attempts(events_once(spark, tables_dir, normalize=False, where=marks))
 
 
 def longest_steps_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` longest step executions over all runs (rank 1 is the longest)."""
-    durations = history.step_durations(events_once(spark, tables_dir, normalize=False))
+    ends = F.col("event_type").isin("STEP_START", *history.STEP_END_TYPES)
+    durations = history.step_durations(events_once(spark, tables_dir, normalize=False, where=ends))
     order = [F.col("duration_s").desc(), F.col("run_id").asc(), F.col("step_key").asc()]
     top = frames.top_k(durations, order, k)
     # At most k rows remain, so numbering them in one task is bounded.
@@ -68,7 +71,9 @@ def asset_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_in_progress_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions whose latest planned write never landed, as FAILED or IN_PROGRESS."""
-    return history.unfinished_partitions(events_once(spark, tables_dir), current_runs(spark, tables_dir))
+    writes = F.col("event_type").isin("ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION") & F.col(
+        "partition").isNotNull()
+    return history.unfinished_partitions(events_once(spark, tables_dir, where=writes), current_runs(spark, tables_dir))
 
 
 def event_history_filter(spark: SparkSession, tables_dir: str, after_cursor: int | None = None,
@@ -79,7 +84,10 @@ def event_history_filter(spark: SparkSession, tables_dir: str, after_cursor: int
     Without an explicit cursor, the cursor is the greatest id recorded before 2024-02-10, as a
     consumer that had processed the log up to then would hold.
     """
-    ev = events_once(spark, tables_dir)
+    bounds = (F.col("event_type") == "ASSET_MATERIALIZATION") & (
+        F.col("timestamp") > F.lit(after_timestamp).cast("timestamp_ntz")) & (
+        F.col("timestamp") < F.lit(before_timestamp).cast("timestamp_ntz"))
+    ev = events_once(spark, tables_dir, where=bounds)
     out = history.filter_history(ev, event_type="ASSET_MATERIALIZATION", after_cursor=after_cursor,
                                  after_timestamp=after_timestamp, before_timestamp=before_timestamp)
     if after_cursor is None:
@@ -268,14 +276,16 @@ def partition_slice_read(spark: SparkSession, tables_dir: str, asset_key: str =
                          start: datetime | None = datetime(2024, 2, 1), end: datetime | None = datetime(2024, 3, 1),
                          keys: list[str] | None = None) -> DataFrame:
     """Writes of one dataset inside a time range and/or a list of partition keys."""
-    writes = materializations(spark, tables_dir).where(F.col("asset_key") == asset_key)
+    writes = materializations(spark, tables_dir, ["asset_key", "partition", "timestamp"]).where(
+        F.col("asset_key") == asset_key)
     return history.read_slice(writes, ["id", "partition", "timestamp"], "timestamp", start, end, "partition", keys)
 
 
 def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per backfill and dataset: partitions targeted, done, failed and in progress."""
     return history.backfill_progress(read(spark, tables_dir, "run_tags"), current_runs(spark, tables_dir),
-                                     events_once(spark, tables_dir))
+                                     events_once(spark, tables_dir, where=F.col("event_type").isin(
+                                         "ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION")))
 
 
 PARTITION_SLICE_READ_SQL = f"""

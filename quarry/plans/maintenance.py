@@ -75,7 +75,8 @@ def write_daily_activity(spark: SparkSession, events: DataFrame, table: str, day
 def daily_activity_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write daily activity in batches of days, out of order, rerunning one batch and including a
     day without data, then return the table."""
-    events = events_once(spark, tables_dir)
+    events = events_once(spark, tables_dir, where=(F.col("event_type") == "ASSET_MATERIALIZATION")
+                         & F.col("timestamp").isNotNull())
     bounds = events.agg(F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
     day_list = [r[0] for r in events.where(F.col("timestamp").isNotNull()).select(
         F.to_date("timestamp").alias("d")).distinct().orderBy("d").collect()]

@@ -23,7 +23,7 @@ def _time_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_partition_labels(spark: SparkSession, tables_dir: str, tz: str = LABEL_ZONE) -> DataFrame:
     """Hourly, daily, Sunday-started weekly and monthly partition keys of every event in a zone."""
-    ev = events_once(spark, tables_dir, normalize=False).select("id", "timestamp")
+    ev = events_once(spark, tables_dir, normalize=False, columns=["id", "timestamp"])
     return P.label_partitions(ev, "timestamp", tz).select("id", "hour_key", "day_key", "week_key", "month_key")
 
 
@@ -36,7 +36,8 @@ def partition_calendar(spark: SparkSession, tables_dir: str, as_of: datetime = A
 def cron_window_labels(spark: SparkSession, tables_dir: str, crons: list[str] | None = None,
                        tz: str = LABEL_ZONE) -> DataFrame:
     """Each event's window between consecutive ticks of the union of cron schedules."""
-    ev = events_once(spark, tables_dir, normalize=False).where(F.col("timestamp").isNotNull()).select("id", "timestamp")
+    ev = events_once(spark, tables_dir, normalize=False, where=F.col("timestamp").isNotNull(),
+                     columns=["id", "timestamp"])
     return P.label_cron_windows(ev, "timestamp", crons or CRONS, tz).select(
         "id", "window_key", "window_start", "window_end")
 
@@ -90,7 +91,8 @@ def complete_through(spark: SparkSession, tables_dir: str, as_of: datetime = AS_
 
 
 def _unfinished(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    ev = events_once(spark, tables_dir)
+    ev = events_once(spark, tables_dir, where=F.col("event_type").isin(
+        "ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION") & F.col("partition").isNotNull())
     if as_of is not None:
         ev = ev.where(F.col("timestamp") <= P.ntz(as_of))
     return history.unfinished_partitions(ev, current_runs(spark, tables_dir))
@@ -114,7 +116,7 @@ def asset_partition_status_report(spark: SparkSession, tables_dir: str, as_of: d
     """Per partitioned dataset: expected partitions and how many are materialized, failed, in
     progress or missing at ``as_of``."""
     expected = P.expected_keys(catalog(spark, tables_dir), read(spark, tables_dir, "dynamic_partitions"), as_of)
-    ev = events_once(spark, tables_dir).where(F.col("timestamp") <= P.ntz(as_of))
+    ev = events_once(spark, tables_dir, where=F.col("timestamp") <= P.ntz(as_of))
     written = ev.where((F.col("event_type") == "ASSET_MATERIALIZATION") & F.col("partition").isNotNull()).select(
         "asset_key", F.col("partition").alias("partition_key")).distinct().withColumn("_w", F.lit(True))
     unfinished = history.unfinished_partitions(ev, current_runs(spark, tables_dir)).select(
