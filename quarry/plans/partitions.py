@@ -297,3 +297,118 @@ def partition_materialize(spark: SparkSession, tables_dir: str, as_of: datetime
     T.replace_slices(spark, table, rows, "partition", chosen)
     T.replace_slices(spark, table, rows, "partition", chosen)
     return spark.table(table)
+
+
+# Reference SQL pieces (DuckDB): the calendar with positions, and visible written keys.
+_CALENDAR_IDX_SQL = f"""
+  SELECT c.*, CAST(row_number() OVER (PARTITION BY asset_key ORDER BY window_start) - 1 AS INTEGER) AS idx
+  FROM ({PARTITION_CALENDAR_SQL}) c
+"""
+
+_WRITTEN_KEYS_SQL = r"""
+  SELECT DISTINCT e.asset_key, e.partition AS partition_key FROM (
+    SELECT DISTINCT ON (id) id, timestamp, partition,
+           CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
+                THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
+                ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
+           END AS asset_key
+    FROM event_logs WHERE event_type = 'ASSET_MATERIALIZATION') e
+  LEFT JOIN asset_keys k ON k.asset_key = e.asset_key
+  WHERE e.partition IS NOT NULL
+    AND (k.wipe_timestamp IS NULL OR e.timestamp IS NULL OR e.timestamp > k.wipe_timestamp)
+"""
+
+MISSING_PARTITIONS_SQL = f"""
+WITH exp AS (
+  SELECT asset_key, partition_key FROM ({PARTITION_CALENDAR_SQL})
+  UNION ALL
+  SELECT asset_key, unnest(['emea', 'amer', 'apac', 'latam']) FROM asset_keys WHERE partitions_def = 'static:region'
+  UNION ALL
+  SELECT k.asset_key, d.partition FROM asset_keys k
+  JOIN dynamic_partitions d ON d.partitions_def_name = split_part(k.partitions_def, ':', 2)
+  WHERE k.partitions_def LIKE 'dynamic:%'),
+w AS ({_WRITTEN_KEYS_SQL})
+SELECT asset_key, partition_key FROM exp
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.asset_key = exp.asset_key AND w.partition_key = exp.partition_key)
+"""
+
+_WRITTEN_WINDOWS_SQL = f"""
+  SELECT c.* FROM ({_CALENDAR_IDX_SQL}) c
+  WHERE EXISTS (SELECT 1 FROM ({_WRITTEN_KEYS_SQL}) w WHERE w.asset_key = c.asset_key AND w.partition_key = c.partition_key)
+"""
+
+MATERIALIZED_PARTITION_RANGES_SQL = f"""
+WITH w AS ({_WRITTEN_WINDOWS_SQL}),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY asset_key ORDER BY idx) AS grp FROM w)
+SELECT asset_key, arg_min(partition_key, idx) AS start_key, arg_max(partition_key, idx) AS end_key,
+       count(*) AS n_partitions
+FROM g GROUP BY asset_key, grp
+"""
+
+COMPLETE_THROUGH_SQL = f"""
+WITH w AS ({_WRITTEN_WINDOWS_SQL}),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY asset_key ORDER BY idx) AS grp FROM w),
+r AS (SELECT asset_key, min(idx) AS first_idx, max(window_end) AS last_end FROM g GROUP BY asset_key, grp)
+SELECT k.asset_key, r.last_end AS complete_through
+FROM asset_keys k LEFT JOIN r ON r.asset_key = k.asset_key AND r.first_idx = 0
+WHERE k.partitions_def IN ('daily', 'hourly')
+"""
+
+_ALL_WRITTEN_KEYS_SQL = r"""
+  SELECT DISTINCT asset_key, partition AS partition_key FROM (
+    SELECT DISTINCT ON (id) partition,
+           CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
+                THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
+                ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
+           END AS asset_key
+    FROM event_logs WHERE event_type = 'ASSET_MATERIALIZATION') WHERE partition IS NOT NULL
+"""
+
+PARTITION_KEY_VALIDATION_SQL = f"""
+WITH w AS ({_ALL_WRITTEN_KEYS_SQL}),
+k AS (SELECT w.asset_key, w.partition_key AS partition, a.partitions_def, a.partition_start,
+             coalesce(a.timezone, 'UTC') AS tz
+      FROM w JOIN asset_keys a USING (asset_key) WHERE a.partitions_def IN ('daily', 'hourly')),
+p AS (SELECT *, CASE WHEN partitions_def = 'daily' THEN try_strptime(partition, '%Y-%m-%d')
+                     ELSE try_strptime(partition, '%Y-%m-%d-%H:00') END AS ls FROM k),
+q AS (SELECT *,
+        CAST(timezone('UTC', timezone(tz, ls)) AS TIMESTAMP) AS ws,
+        CASE WHEN partitions_def = 'daily' THEN CAST(timezone('UTC', timezone(tz, ls + INTERVAL 1 DAY)) AS TIMESTAMP)
+             ELSE CAST(timezone('UTC', timezone(tz, ls)) AS TIMESTAMP) + INTERVAL 1 HOUR END AS we,
+        CASE WHEN partitions_def = 'daily'
+             THEN CAST(timezone('UTC', timezone(tz, CAST(CAST(partition_start AS DATE) AS TIMESTAMP))) AS TIMESTAMP)
+             ELSE date_trunc('hour', CAST(timezone('UTC', timezone(tz, partition_start)) AS TIMESTAMP)) END AS first_start,
+        CASE WHEN partitions_def = 'daily' THEN strftime(ls, '%Y-%m-%d') ELSE strftime(ls, '%Y-%m-%d-%H:00') END AS back
+      FROM p)
+SELECT asset_key, partition,
+       coalesce(ls IS NOT NULL AND back = partition AND ws >= first_start AND we <= TIMESTAMP '2024-04-01 00:00:00',
+                false) AS valid,
+       ws AS window_start, we AS window_end
+FROM q
+"""
+
+TIME_PARTITION_MAPPING_SQL = f"""
+WITH e AS (SELECT DISTINCT d.parent_key, d.child_key, d.mapping, p.partitions_def AS p_def, c.partitions_def AS c_def,
+                  coalesce(p.timezone, 'UTC') AS p_tz, coalesce(c.timezone, 'UTC') AS c_tz
+           FROM asset_deps d JOIN asset_keys p ON p.asset_key = d.parent_key JOIN asset_keys c ON c.asset_key = d.child_key
+           WHERE p.partitions_def IN ('daily', 'hourly') AND c.partitions_def IN ('daily', 'hourly')),
+cal AS ({PARTITION_CALENDAR_SQL}),
+o AS (
+  SELECT e.parent_key, e.child_key, cc.partition_key AS child_partition, pc.partition_key AS parent_partition
+  FROM e JOIN cal cc ON cc.asset_key = e.child_key JOIN cal pc ON pc.asset_key = e.parent_key
+  WHERE coalesce(e.mapping, '') NOT LIKE 'time_window(%'
+    AND pc.window_start < cc.window_end AND pc.window_end > cc.window_start),
+s AS (
+  SELECT e.parent_key, e.child_key, cc.partition_key AS child_partition,
+         CAST(timezone('UTC', timezone(e.c_tz, CAST(timezone(e.c_tz, timezone('UTC', cc.window_start)) AS TIMESTAMP)
+              + CASE WHEN e.c_def = 'daily' THEN k * INTERVAL 1 DAY ELSE k * INTERVAL 1 HOUR END)) AS TIMESTAMP) AS p_start
+  FROM e JOIN cal cc ON cc.asset_key = e.child_key,
+       range(CAST(regexp_extract(e.mapping, 'start_offset=(-?[0-9]+)', 1) AS INTEGER),
+             CAST(regexp_extract(e.mapping, 'end_offset=(-?[0-9]+)', 1) AS INTEGER) + 1) t(k)
+  WHERE e.mapping LIKE 'time_window(%' AND e.p_def = e.c_def AND e.p_tz = e.c_tz)
+SELECT DISTINCT * FROM (
+  SELECT * FROM o
+  UNION ALL
+  SELECT s.parent_key, s.child_key, s.child_partition, pc.partition_key
+  FROM s JOIN cal pc ON pc.asset_key = s.parent_key AND pc.window_start = s.p_start)
+"""
