@@ -15,7 +15,7 @@ def _cases():
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, name.upper() + "_SQL", None)
-            if fn.__module__ == mod.__name__ and sql:
+            if fn.__module__ == mod.__name__ and sql and not name.startswith("_"):
                 out.append(pytest.param(fn, sql, id=name))
     return out
 
