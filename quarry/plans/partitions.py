@@ -412,3 +412,69 @@ SELECT DISTINCT * FROM (
   SELECT s.parent_key, s.child_key, s.child_partition, pc.partition_key
   FROM s JOIN cal pc ON pc.asset_key = s.parent_key AND pc.window_start = s.p_start)
 """
+
+_UNFINISHED_SQL = r"""
+  WITH e AS (
+    SELECT DISTINCT ON (id) id, run_id, event_type, partition, timestamp,
+           CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
+                THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
+                ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
+           END AS asset_key
+    FROM event_logs WHERE partition IS NOT NULL {cond}),
+  p AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
+        WHERE event_type = 'ASSET_MATERIALIZATION_PLANNED' GROUP BY ALL),
+  m AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
+        WHERE event_type = 'ASSET_MATERIALIZATION' GROUP BY ALL),
+  r AS (SELECT run_id, arg_max(status, update_timestamp) AS status FROM run_updates GROUP BY run_id),
+  u AS (SELECT p.* FROM p LEFT JOIN m USING (asset_key, partition)
+        WHERE NOT coalesce(m.run_id = p.run_id AND m.id > p.id, false))
+  SELECT u.asset_key, u.partition AS partition_key,
+         CASE WHEN r.status IN ('FAILURE', 'CANCELED') THEN 'FAILED' ELSE 'IN_PROGRESS' END AS status
+  FROM u JOIN r USING (run_id) WHERE r.status IN ('FAILURE', 'CANCELED', 'QUEUED', 'STARTED', 'CANCELING')
+"""
+
+PARTITION_STATUS_RANGES_SQL = f"""
+WITH c AS ({_CALENDAR_IDX_SQL}),
+w AS ({_WRITTEN_KEYS_SQL}),
+u AS ({_UNFINISHED_SQL.format(cond="")}),
+s AS (
+  SELECT c.asset_key, c.partition_key, c.idx,
+         CASE WHEN u.status = 'IN_PROGRESS' THEN 'MATERIALIZING' WHEN u.status = 'FAILED' THEN 'FAILED'
+              WHEN w.asset_key IS NOT NULL THEN 'MATERIALIZED' END AS status
+  FROM c LEFT JOIN w ON w.asset_key = c.asset_key AND w.partition_key = c.partition_key
+         LEFT JOIN u ON u.asset_key = c.asset_key AND u.partition_key = c.partition_key),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY asset_key, status ORDER BY idx) AS grp FROM s
+      WHERE status IS NOT NULL)
+SELECT asset_key, arg_min(partition_key, idx) AS start_key, arg_max(partition_key, idx) AS end_key, status
+FROM g GROUP BY asset_key, status, grp
+"""
+
+ASSET_PARTITION_STATUS_REPORT_SQL = rf"""
+WITH exp AS (
+  SELECT asset_key, partition_key FROM ({PARTITION_CALENDAR_SQL})
+  UNION ALL
+  SELECT asset_key, unnest(['emea', 'amer', 'apac', 'latam']) FROM asset_keys WHERE partitions_def = 'static:region'
+  UNION ALL
+  SELECT k.asset_key, d.partition FROM asset_keys k
+  JOIN dynamic_partitions d ON d.partitions_def_name = split_part(k.partitions_def, ':', 2)
+  WHERE k.partitions_def LIKE 'dynamic:%'),
+u AS ({_UNFINISHED_SQL.format(cond="AND timestamp <= TIMESTAMP '2024-04-01 00:00:00'")}),
+w AS (
+  SELECT DISTINCT asset_key, partition AS partition_key FROM (
+    SELECT DISTINCT ON (id) partition,
+           CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
+                THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
+                ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
+           END AS asset_key
+    FROM event_logs WHERE event_type = 'ASSET_MATERIALIZATION' AND partition IS NOT NULL
+      AND timestamp <= TIMESTAMP '2024-04-01 00:00:00')),
+s AS (
+  SELECT exp.asset_key, CASE WHEN u.status IS NOT NULL THEN u.status WHEN w.asset_key IS NOT NULL THEN 'MATERIALIZED'
+                            ELSE 'MISSING' END AS st
+  FROM exp LEFT JOIN u ON u.asset_key = exp.asset_key AND u.partition_key = exp.partition_key
+           LEFT JOIN w ON w.asset_key = exp.asset_key AND w.partition_key = exp.partition_key)
+SELECT asset_key, count(*) AS n_expected, count(*) FILTER (WHERE st = 'MATERIALIZED') AS n_materialized,
+       count(*) FILTER (WHERE st = 'FAILED') AS n_failed, count(*) FILTER (WHERE st = 'IN_PROGRESS') AS n_in_progress,
+       count(*) FILTER (WHERE st = 'MISSING') AS n_missing
+FROM s GROUP BY asset_key
+"""
