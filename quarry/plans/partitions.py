@@ -478,3 +478,39 @@ SELECT asset_key, count(*) AS n_expected, count(*) FILTER (WHERE st = 'MATERIALI
        count(*) FILTER (WHERE st = 'MISSING') AS n_missing
 FROM s GROUP BY asset_key
 """
+
+KEY_PARTITION_MAPPING_SQL = f"""
+WITH keys AS (
+  SELECT asset_key, partition_key FROM ({PARTITION_CALENDAR_SQL})
+  UNION ALL
+  SELECT asset_key, unnest(['emea', 'amer', 'apac', 'latam']) FROM asset_keys WHERE partitions_def = 'static:region'
+  UNION ALL
+  SELECT k.asset_key, d.partition FROM asset_keys k
+  JOIN dynamic_partitions d ON d.partitions_def_name = split_part(k.partitions_def, ':', 2)
+  WHERE k.partitions_def LIKE 'dynamic:%'
+  UNION ALL
+  SELECT asset_key, NULL FROM asset_keys WHERE partitions_def IS NULL),
+e AS (
+  SELECT d.parent_key, d.child_key, any_value(d.mapping) AS mapping, any_value(p.partitions_def) AS p_def,
+         any_value(c.partitions_def) AS c_def
+  FROM asset_deps d LEFT JOIN asset_keys p ON p.asset_key = d.parent_key LEFT JOIN asset_keys c ON c.asset_key = d.child_key
+  GROUP BY d.parent_key, d.child_key),
+f AS (
+  SELECT *, coalesce(mapping = 'all', false) OR p_def IS NULL OR c_def IS NULL AS every,
+         coalesce(mapping = 'last', false) AS last FROM e
+  WHERE NOT coalesce(p_def IN ('daily', 'hourly') AND c_def IN ('daily', 'hourly'), false)
+    AND NOT coalesce((p_def = 'multi:date|region' AND c_def IN ('daily', 'static:region'))
+                     OR (c_def = 'multi:date|region' AND p_def IN ('daily', 'static:region')), false))
+SELECT DISTINCT * FROM (
+  SELECT f.parent_key, f.child_key, ck.partition_key AS child_partition, pk.partition_key AS parent_partition
+  FROM f JOIN keys pk ON pk.asset_key = f.parent_key JOIN keys ck ON ck.asset_key = f.child_key WHERE f.every
+  UNION ALL
+  SELECT f.parent_key, f.child_key, ck.partition_key, (SELECT max(partition_key) FROM keys WHERE asset_key = f.parent_key)
+  FROM f JOIN keys ck ON ck.asset_key = f.child_key
+  WHERE NOT f.every AND f.last AND EXISTS (SELECT 1 FROM keys WHERE asset_key = f.parent_key)
+  UNION ALL
+  SELECT f.parent_key, f.child_key, ck.partition_key, pk.partition_key
+  FROM f JOIN keys ck ON ck.asset_key = f.child_key JOIN keys pk ON pk.asset_key = f.parent_key
+   AND pk.partition_key = ck.partition_key
+  WHERE NOT f.every AND NOT f.last)
+"""
