@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, ship_package
 
 _PID = "_quarry_pid"
 
@@ -62,6 +62,7 @@ def with_prefix_sum(
 
     Used to turn per-value counts into ranks over the whole table.
     """
+    ship_package(df.sparkSession)
     ranged = _range_sorted(df, [F.col(order)], num_partitions)
     totals = [(r[0], int(r[1] or 0)) for r in ranged.groupBy(_PID).agg(F.sum(amount)).collect()]
     schema = StructType(ranged.schema.fields + [StructField(name, LongType())])
