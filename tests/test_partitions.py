@@ -55,3 +55,40 @@ def test_cron_windows_label_rows(spark):
     out = {r["id"]: r for r in P.label_cron_windows(df, "ts", ["30 2 * * *", "0 14 * * 1-5"], "Europe/Berlin").collect()}
     assert out[1]["window_key"] == "2024-01-01-02:30" and out[1]["window_end"] == datetime(2024, 1, 1, 13, 0)
     assert out[2]["window_key"] == "2024-01-01-14:00"
+
+
+def _berlin_ticks(first_day, last_day):
+    from datetime import timedelta, timezone
+    from zoneinfo import ZoneInfo
+    tz = ZoneInfo("Europe/Berlin")
+
+    def utc(local):
+        u = local.replace(tzinfo=tz).astimezone(timezone.utc)
+        if u.astimezone(tz).replace(tzinfo=None) != local:
+            u = local.replace(minute=0).replace(tzinfo=tz).astimezone(timezone.utc)
+        return u.replace(tzinfo=None)
+
+    ticks, d = set(), first_day
+    while d <= last_day:
+        ticks.add(utc(datetime(d.year, d.month, d.day, 2, 30)))
+        if d.weekday() < 5:
+            ticks.add(utc(datetime(d.year, d.month, d.day, 14, 0)))
+        d += timedelta(days=1)
+    return sorted(ticks), tz
+
+
+def test_cron_window_labels_match_brute_force(spark, sf001):
+    import bisect
+    from datetime import timedelta, timezone
+    from quarry.plans.partitions import cron_window_labels
+    ev = {r["id"]: r["timestamp"] for r in spark.read.parquet(f"{sf001}/event_logs.parquet")
+          .where("timestamp IS NOT NULL").select("id", "timestamp").distinct().collect()}
+    lo, hi = min(ev.values()), max(ev.values())
+    ticks, tz = _berlin_ticks(lo.date() - timedelta(days=2), hi.date() + timedelta(days=2))
+    want = {}
+    for i, t in ev.items():
+        k = bisect.bisect_right(ticks, t) - 1
+        local = ticks[k].replace(tzinfo=timezone.utc).astimezone(tz)
+        want[i] = (local.strftime("%Y-%m-%d-%H:%M"), ticks[k], ticks[k + 1])
+    got = {r["id"]: (r["window_key"], r["window_start"], r["window_end"]) for r in cron_window_labels(spark, sf001).collect()}
+    assert got == want
