@@ -92,3 +92,12 @@ def test_cron_window_labels_match_brute_force(spark, sf001):
         want[i] = (local.strftime("%Y-%m-%d-%H:%M"), ticks[k], ticks[k + 1])
     got = {r["id"]: (r["window_key"], r["window_start"], r["window_end"]) for r in cron_window_labels(spark, sf001).collect()}
     assert got == want
+
+
+def test_last_cron_tick_before_instant(spark):
+    from pyspark.sql import functions as F
+    as_of = datetime(2024, 4, 1)
+    weekday = P.cron_ticks(spark, ["0 6 * * 1-5"], "UTC", P.ntz(datetime(2024, 3, 20)), P.ntz(as_of))
+    assert weekday.where(F.col("tick") <= P.ntz(as_of)).agg(F.max("tick")).first()[0] == datetime(2024, 3, 29, 6)
+    sp = P.cron_ticks(spark, ["30 2 * * *"], "America/Sao_Paulo", P.ntz(datetime(2024, 3, 20)), P.ntz(as_of))
+    assert sp.where(F.col("tick") <= P.ntz(as_of)).agg(F.max("tick")).first()[0] == datetime(2024, 3, 31, 5, 30)
