@@ -95,25 +95,43 @@ def step_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def step_attempts(events: DataFrame) -> DataFrame:
+def step_attempts(events: DataFrame, buckets: int = 64) -> DataFrame:
     """Intervals of each step attempt: from a start or restart to the next retry request, success
     or failure of the same step (null end when none follows).
 
-    Only the five attempt event types enter the window, which is ordered by id within each step.
+    Only the five attempt event types take part. Each step's markers are cut into ``buckets`` id
+    ranges: windows run inside a (run, step, range), and two small per-range tables carry the first
+    closing event of later ranges and the number of attempts opened in earlier ranges, so a step
+    with a great many attempts is spread over many tasks.
     """
     marks = events.where(
         F.col("run_id").isNotNull() & F.col("step_key").isNotNull()
         & _is(ATTEMPT_OPEN_TYPES + ATTEMPT_CLOSE_TYPES)
     ).select("run_id", "step_key", "id", "event_type", "timestamp")
-    following = (Window.partitionBy("run_id", "step_key").orderBy("id")
-                 .rowsBetween(1, Window.unboundedFollowing))
-    close = F.when(_is(ATTEMPT_CLOSE_TYPES), F.struct(F.col("timestamp").alias("ts"), F.col("event_type").alias("type")))
-    with_close = marks.withColumn("_close", F.first(close, ignorenulls=True).over(following))
-    opens = with_close.where(_is(ATTEMPT_OPEN_TYPES))
-    number = F.row_number().over(Window.partitionBy("run_id", "step_key").orderBy("id"))
+    span = marks.agg(F.min("id"), F.max("id")).first()
+    lo, hi = (int(span[0]), int(span[1])) if span[0] is not None else (0, 0)
+    width = max((hi - lo) // buckets + 1, 1)
+    marks = marks.withColumn("_b", F.floor((F.col("id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    step, rng = ["run_id", "step_key"], ["run_id", "step_key", "_b"]
+    is_open, is_close = _is(ATTEMPT_OPEN_TYPES), _is(ATTEMPT_CLOSE_TYPES)
+    close = F.when(is_close, F.struct(F.col("timestamp").alias("ts"), F.col("event_type").alias("type")))
+    following = Window.partitionBy(*rng).orderBy("id").rowsBetween(1, Window.unboundedFollowing)
+    local = marks.withColumn("_close", F.first(close, ignorenulls=True).over(following))
+    per_range = marks.groupBy(*rng).agg(
+        F.min_by(close, F.when(is_close, F.col("id"))).alias("_first_close"),
+        F.count_if(is_open).alias("_opens"))
+    later = Window.partitionBy(*step).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    earlier = Window.partitionBy(*step).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(*rng, F.first("_first_close", ignorenulls=True).over(later).alias("_later_close"),
+                             F.coalesce(F.sum("_opens").over(earlier), F.lit(0)).alias("_before"))
+    opens = local.where(is_open).join(carry, rng, "left")
+    # Attempt number: opens in earlier ranges plus this open's position among the range's opens.
+    local_opens = Window.partitionBy(*rng).orderBy("id")
+    opens = opens.withColumn("_k", F.row_number().over(local_opens))
+    chosen = F.coalesce(F.col("_close"), F.col("_later_close"))
     return opens.select(
-        "run_id", "step_key", number.alias("attempt"), F.col("timestamp").alias("start_time"),
-        F.col("_close.ts").alias("end_time"), F.col("_close.type").alias("outcome"),
+        "run_id", "step_key", (F.col("_before") + F.col("_k")).cast("int").alias("attempt"),
+        F.col("timestamp").alias("start_time"), chosen["ts"].alias("end_time"), chosen["type"].alias("outcome"),
     )
 
 
