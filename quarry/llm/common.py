@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,14 +59,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def class_sample(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
+def class_sample(rows: DataFrame, label: str, key: Sequence[str], per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, the same ones on every run.
 
     A row is taken when the hash of its key lies under its class's share, so this needs one count
-    per class and neither a sort nor a shuffle of the rows. ``label`` must not be null.
+    per class and neither a sort nor a shuffle of the rows. ``label`` must not be null. Rows with
+    the same key are taken together; twice the wanted number is the most that is returned.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
-    return rows.where((F.xxhash64(F.lit("sample"), F.col(key)) / F.lit(2.0 ** 64) + F.lit(0.5)) < share)
+    place = F.xxhash64(F.lit("sample"), *key) / F.lit(2.0 ** 64) + F.lit(0.5)
+    return rows.where(place < share).limit(2 * per_class * max(len(counts), 1))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import mixing, rules
+from quarry.llm import language, mixing, packing, rules, tokens, toxicity
+from quarry.llm.common import held_out
 from quarry.plans.common import read
 
 
@@ -18,3 +22,34 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a mix of the sources to target weights takes from each document."""
     return mixing.mix_plan(read(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    known = docs.where(~held_out(F.col("doc_id"))).select("text", F.col("lang").alias("label"))
+    out = language.identified(docs, language.fit(known), keep=["doc_id"])
+    return out.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    known = read(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    out = toxicity.scored(docs, toxicity.fit(docs, known), keep=["doc_id"])
+    return out.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size of every document in bytes and in tokens of the 32k piece vocabulary."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return tokens.counted(docs, model, keep=["doc_id", "n_bytes"])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens; the ids of each piece as a checksum."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    out = packing.packed(read(spark, tables_dir, "documents"), ranks)
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
