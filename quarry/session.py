@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -23,11 +25,13 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage. Only when it is unset (a local session) a
-    fresh local folder is taken and recorded in the session.
+    On a cluster this setting must point at shared storage. Only a local session may leave it
+    unset; then a fresh local folder is taken and recorded in the session.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="quarry-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, path)
     sc = spark.sparkContext
@@ -58,15 +62,14 @@ _SHIPPED_KEY = "spark.quarry.pyfiles"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would), once per session.
 
-    Operators that run Python inside tasks call this; the archive goes to the shared folder.
+    Operators that run Python inside tasks call this. The archive is built beside the session's
+    driver, and Spark's own file server hands it to the executors.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles")
-    archive = shutil.make_archive(os.path.join(target.replace("file:", ""), "quarry"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    base = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="quarry-pyfiles-")), "quarry")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
