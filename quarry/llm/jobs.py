@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, mixing, packing, rules, tokens, toxicity
+from quarry.llm import language, mixing, neighbours, packing, rules, simhash, tokens, toxicity
 from quarry.llm.common import held_out
 from quarry.plans.common import read
 
@@ -53,3 +53,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     out = packing.packed(read(spark, tables_dir, "documents"), ranks)
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near-duplicates of every document."""
+    out = simhash.grouped(read(spark, tables_dir, "documents"))
+    return out.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("id % 100 = 0"))
