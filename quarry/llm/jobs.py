@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, mixing, neighbours, packing, rules, simhash, tokens, toxicity
+from quarry.llm import language, lines, mixing, neighbours, packing, rules, simhash, tokens, toxicity
 from quarry.llm.common import held_out
 from quarry.plans.common import read
 
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where("id % 100 = 0"))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier line of the corpus."""
+    return lines.without_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
