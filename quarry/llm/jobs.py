@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, lines, mixing, neighbours, packing, rules, simhash, tokens, toxicity
+from quarry.llm import (
+    language, lines, mixing, neighbours, packing, passages, rules, simhash, tokens, toxicity,
+)
 from quarry.llm.common import held_out
 from quarry.plans.common import read
 
@@ -70,3 +72,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line of the corpus."""
     return lines.without_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the passages that earlier documents have."""
+    out = passages.without_passages(read(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
