@@ -73,4 +73,5 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[dict]], bytes]) -> bytes:
         yield pa.RecordBatch.from_arrays([pa.array([fit(rows)], type=pa.binary())], names=["model"])
 
     schema = StructType([StructField("model", BinaryType())])
-    return bytes(sample.repartition(1).mapInArrow(run, schema).first()[0])
+    model = sample.repartition(1).mapInArrow(run, schema).first()  # no row if Spark sees that the sample is empty
+    return bytes(model[0]) if model else fit([])

@@ -27,6 +27,9 @@ CENTROIDS = 4
 #: A text is rejected when it is this much less like its language than any text learned from.
 REJECT_BELOW = 0.5
 
+#: A text with fewer different trigrams says too little to be rejected for its distance.
+LEAST_GRAMS = 100
+
 
 def gram_counts(text: str) -> np.ndarray:
     """Damped counts of the hashed byte trigrams of a whole text, its ASCII marks and digits left out."""
@@ -58,18 +61,20 @@ def fit_rows(rows: list[dict]) -> bytes:
     counts = np.stack([gram_counts(r["text"]) for r in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     vectors = unit(counts * idf)
+    told = (counts > 0).sum(axis=1) >= LEAST_GRAMS
     # Mislabelled texts would form clusters of their own: learn from those near their language's mean.
     langs, own = np.unique(labels, return_inverse=True)
     means = unit(np.stack([vectors[own == i].mean(axis=0) for i in range(len(langs))]))
     true = (vectors @ means.T).argmax(axis=1) == own
-    vectors, labels = vectors[true], labels[true]
+    vectors, labels, told = vectors[true], labels[true], told[true]
     names, centres, floors = [], [], []
     for name in sorted(set(labels)):
         own = vectors[labels == name]
         found = clustered(own, CENTROIDS)
         names += [str(name)] * len(found)
         centres.append(found)
-        floors += [REJECT_BELOW * float((own @ found.T).max(axis=1).min())] * len(found)
+        near = (own @ found.T).max(axis=1)[told[labels == name]]
+        floors += [REJECT_BELOW * float(near.min()) if len(near) else 0.0] * len(found)
     return pickle.dumps((names, np.concatenate(centres), floors, idf))
 
 
@@ -91,9 +96,9 @@ def identified(docs: DataFrame, model: bytes, keep: list[str] | None = None) ->
     """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``.
 
     A null text and one without a letter get ``und``, 0 and true. Other texts get the language of
-    the nearest centroid, the first in name order if two are as near, and are rejected when
-    they lie much farther from it than all texts of that language in training. Without any
-    training text all rows get ``und``.
+    the nearest centroid, the first in name order if two are as near, and are rejected when they
+    lie much farther from it than all texts of that language in training; short ones are not. Without
+    any training text all rows get ``und``.
     """
     def make():
         learned = pickle.loads(model)
@@ -103,9 +108,10 @@ def identified(docs: DataFrame, model: bytes, keep: list[str] | None = None) ->
             known = [i for i, t in enumerate(texts) if learned and t and LETTER.search(t)]
             if known:
                 names, centres, floors, idf = learned
-                near = unit(np.stack([gram_counts(texts[i]) for i in known]) * idf) @ centres.T
-                for i, best, score in zip(known, near.argmax(axis=1), near.max(axis=1)):
-                    out[i] = names[best], min(max(float(score), 0.0), 1.0), bool(score < floors[best])
+                counts = np.stack([gram_counts(texts[i]) for i in known])
+                near, telling = unit(counts * idf) @ centres.T, (counts > 0).sum(axis=1) >= LEAST_GRAMS
+                for i, best, score, long in zip(known, near.argmax(axis=1), near.max(axis=1), telling):
+                    out[i] = names[best], min(max(float(score), 0.0), 1.0), bool(long and score < floors[best])
             return list(zip(*out)) if out else [[], [], []]
 
         return derive
