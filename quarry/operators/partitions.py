@@ -78,7 +78,7 @@ def calendar(datasets: DataFrame, as_of: datetime, end_offset: int = 0) -> DataF
         F.col("_last") >= F.col("_first"),
         F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR")))).alias("_h")).select(
         "asset_key",
-        F.date_format(to_local("_h", F.col("_tz")), HOURLY_FORMAT).alias("partition_key"),
+        F.date_format("_h", HOURLY_FORMAT).alias("partition_key"),
         F.col("_h").alias("window_start"),
         (F.col("_h") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         ((F.unix_micros(F.col("_h").cast("timestamp")) - F.unix_micros(F.col("_first").cast("timestamp")))
@@ -130,7 +130,7 @@ def parse_keys(keys: DataFrame, as_of: datetime) -> DataFrame:
     local_start = F.when(is_daily, parsed_daily).otherwise(parsed_hourly)
     fmt_back = F.when(is_daily, F.date_format(local_start, DAILY_FORMAT)).otherwise(
         F.date_format(local_start, HOURLY_FORMAT))
-    w_start = F.when(is_daily, to_utc(local_start, tz)).otherwise(to_utc(local_start, tz))
+    w_start = F.when(is_daily, to_utc(local_start, tz)).otherwise(local_start)  # hourly keys are in UTC
     w_end = F.when(is_daily, to_utc(local_start + F.expr("INTERVAL 1 DAY"), tz)).otherwise(
         w_start + F.expr("INTERVAL 1 HOUR"))
     out = keys.withColumns({"window_start": w_start, "window_end": w_end})
@@ -180,18 +180,23 @@ def key_ranges(keys: DataFrame, by: Sequence[str], idx: str = "idx", key: str =
     ).drop("_grp")
 
 
+#: Days between two ticks of the rarest schedule: 29 February skips a century year such as 2100.
+LONGEST_CRON_GAP = 8 * 366
+
+
 def cron_ticks(spark: SparkSession, crons: Sequence[str], tz: str, start: Column, end: Column) -> DataFrame:
     """Ticks of one or more cron schedules in ``tz`` between two UTC instants (a one-row span),
     as ``tick_local`` and ``tick`` (UTC). A local time skipped by a clock change ticks at the first
     valid instant after it; repeated local times tick once, at the earlier instant.
 
+    The last tick before the span and the first after it are included, however rare the schedule.
     Each schedule expands to small integer sets; the ticks come from a day spine filtered by month,
     day and weekday, exploded over the hour and minute sets.
     """
-    span = spark.range(1).select(
-        F.date_sub(F.to_date(to_local(start, tz)), 1).alias("_a"),
-        F.date_add(F.to_date(to_local(end, tz)), 1).alias("_b"))
-    days = span.select(F.explode(F.sequence("_a", "_b")).alias("day"))
+    first, last = F.to_date(to_local(start, tz)), F.to_date(to_local(end, tz))
+    span = spark.range(1).select(first.alias("_a"), last.alias("_b"))
+    days = span.select("_a", "_b", F.explode(F.sequence(
+        F.date_sub("_a", LONGEST_CRON_GAP), F.date_add("_b", LONGEST_CRON_GAP))).alias("day"))
     out = None
     for expr in crons:
         spec = parse_cron(expr)
@@ -203,7 +208,10 @@ def cron_ticks(spark: SparkSession, crons: Sequence[str], tz: str, start: Column
         else:
             day_ok = dom_ok & dow_ok
         times = F.array(*[F.lit(h * 60 + m) for h in spec.hours for m in spec.minutes])
-        t = days.where(month_ok & day_ok).select("day", F.explode(times).alias("_m")).select(
+        on = days.where(month_ok & day_ok)
+        around = on.agg(F.coalesce(F.max(F.when(F.col("day") < F.col("_a"), F.col("day"))), F.min("_a")).alias("_from"),
+                        F.coalesce(F.min(F.when(F.col("day") > F.col("_b"), F.col("day"))), F.max("_b")).alias("_to"))
+        t = on.crossJoin(F.broadcast(around)).where(F.col("day").between(F.col("_from"), F.col("_to"))).select("day", F.explode(times).alias("_m")).select(
             (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_m")))
             .alias("tick_local"))
         out = t if out is None else out.unionByName(t)

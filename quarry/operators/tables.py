@@ -185,7 +185,11 @@ def upsert_latest(spark: SparkSession, current: str, history: str, batch: DataFr
     create_table_like(spark, current, batch)
     create_table_like(spark, history, batch)
     cols = batch.columns
-    fresh = cut_lineage(batch.distinct().join(spark.table(history), on=cols, how="left_anti"))
+    new, old = batch.distinct().alias("new"), spark.table(history).alias("old")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`"))  # a null equals a null
+    fresh = cut_lineage(new.join(old, same, "left_anti"))
     fresh.write.insertInto(history)
     merged = latest_per_key(spark.table(current).unionByName(batch), list(keys), order)
     rewrite(spark, current, merged)
@@ -206,6 +210,23 @@ def scd2_versions(changes: DataFrame, key: str, order: str, tracked: Sequence[st
         "is_current", F.col("valid_to").isNull())
 
 
+def scd2_apply(spark: SparkSession, table: str, changes: DataFrame, key: str, order: str, tracked: Sequence[str]) -> None:
+    """Apply a later batch of changes to a stored snapshot table: a key whose tracked values changed
+    has its open version closed and a new one inserted. Changes not newer than the open version are
+    replays and change nothing."""
+    changes = changes.select(key, order, *tracked)
+    if not spark.catalog.tableExists(table):
+        scd2_versions(changes, key, order, tracked).write.saveAsTable(table)
+        return
+    stored = spark.table(table)
+    open_ = stored.where("is_current")
+    since = open_.select(key, F.col("valid_from").alias("_since"))
+    newer = changes.join(since, key, "left").where(F.col("_since").isNull() | (F.col(order) > F.col("_since"))).drop("_since")
+    base = open_.select(key, F.col("valid_from").alias(order), *tracked)
+    rewrite(spark, table, stored.where(~F.col("is_current")).unionByName(
+        scd2_versions(base.unionByName(newer), key, order, tracked)))
+
+
 def data_test(spark: SparkSession, query: str) -> tuple[DataFrame, bool]:
     """A SQL data test: the query's rows are the failures; it passes when there are none."""
     rows = spark.sql(query)

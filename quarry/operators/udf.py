@@ -37,24 +37,20 @@ def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame],
 
     Without ``combine`` each whole group goes to ``fn`` in one call. With ``combine`` the function
     is decomposable: ``fn`` summarises any part of a group into ``partial_schema`` rows and
-    ``combine`` merges a group's partial rows into the result. Groups larger than
-    ``max_group_rows`` are then cut into sub-groups of about that size (by a hash of ``salt_on``
-    columns), summarised on many tasks and combined, so a key holding a large share of the rows
-    never lands whole in one task; smaller groups take a single ``fn`` and ``combine`` call.
+    ``combine`` merges a group's partial rows into the result. Every group is then cut into
+    sub-groups of about ``max_group_rows`` (by a hash of ``salt_on`` columns), summarised on many
+    tasks and combined, so a key holding a large share of the rows never lands whole in one task.
     """
     ship_package(df.sparkSession)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     sized = df.join(sizes, list(keys))
-    hot = F.col("_rows") > max_group_rows
-    small = sized.where(~hot).drop("_rows").groupBy(*keys).applyInPandas(lambda pdf: combine(fn(pdf)), schema)
     n_parts = F.ceil(F.col("_rows") / F.lit(max_group_rows))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_on or df.columns)]), n_parts)
-    partial = sized.where(hot).withColumn("_salt", salt).drop("_rows").groupBy(*keys, "_salt").applyInPandas(
+    partial = sized.withColumn("_salt", salt).drop("_rows").groupBy(*keys, "_salt").applyInPandas(
         lambda pdf: fn(pdf.drop(columns=["_salt"])), partial_schema or schema)
-    big = partial.groupBy(*keys).applyInPandas(combine, schema)
-    return small.unionByName(big)
+    return partial.groupBy(*keys).applyInPandas(combine, schema)
 
 
 def value_predicate(fn: Callable[[pd.Series], pd.Series]) -> Callable[[Column], Column]:
@@ -66,18 +62,17 @@ def value_predicate(fn: Callable[[pd.Series], pd.Series]) -> Callable[[Column],
     return check
 
 
-def column_predicate(df: DataFrame, column: str, fn: Callable[[pd.Series], bool]) -> DataFrame:
-    """Evaluate a whole-column Python predicate that must hold on every part of the column (a
-    "for all" predicate): each task checks its Arrow batches and the verdicts are ANDed, so the
-    column never gathers in one place. Returns one row ``(n_parts, n_failed_parts, success)``."""
+def column_predicate(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """Evaluate a Python predicate that must hold for the whole column: each task counts the failed
+    values of its Arrow batches, so the column never gathers in one place and the count does not
+    depend on the partitioning. Missing verdicts pass. Returns one row ``(n_failed, success)``."""
     ship_package(df.sparkSession)
-    schema = StructType([StructField("ok", BooleanType()), StructField("n", LongType())])
+    schema = StructType([StructField("failed", LongType())])
 
     def per_batch(batches):
         for pdf in batches:
-            s = pdf[column]
-            yield pd.DataFrame({"ok": [bool(fn(s))], "n": [len(s)]})
+            yield pd.DataFrame({"failed": [int((~fn(pdf[column]).astype("boolean").fillna(True)).sum())]})
 
     parts = df.select(column).mapInPandas(per_batch, schema)
-    return parts.agg(F.count(F.lit(1)).alias("n_parts"), F.count_if(~F.col("ok")).alias("n_failed_parts"),
-                     F.coalesce(F.bool_and("ok"), F.lit(True)).alias("success"))
+    n_failed = F.coalesce(F.sum("failed"), F.lit(0))
+    return parts.agg(n_failed.alias("n_failed"), (n_failed == 0).alias("success"))

@@ -85,6 +85,12 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table with the columns and types that its files have, for checks of the table itself."""
+    use_utc(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "school_census")
 

@@ -122,12 +122,18 @@ def run_table_upsert(spark: SparkSession, tables_dir: str, n_batches: int = 3) -
     return spark.table(current)
 
 
+#: When the second snapshot of the runs is taken.
+SNAPSHOT_AT = "2024-03-01 00:00:00"
+
+
 def run_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned history of run states, written as a snapshot table."""
+    """Versioned history of run states: a snapshot table that each later part of the feed updates by
+    closing open versions and inserting new ones."""
     feed = read(spark, tables_dir, "run_updates")
-    versions = T.scd2_versions(feed, "run_id", "update_timestamp", ["status", "start_time", "end_time"])
     table = f"{scratch_schema(spark, 'scd2')}.run_snapshots"
-    versions.write.saveAsTable(table)
+    updated, taken = F.col("update_timestamp"), F.lit(SNAPSHOT_AT).cast("timestamp_ntz")
+    for part in (updated.isNull() | (updated < taken), updated >= taken):
+        T.scd2_apply(spark, table, feed.where(part), "run_id", "update_timestamp", ["status", "start_time", "end_time"])
     return spark.table(table).select("run_id", "status", "start_time", "end_time", "valid_from", "valid_to", "is_current")
 
 

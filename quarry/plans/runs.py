@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators import frames, history, stats
-from quarry.plans.common import current_runs, read
+from quarry.plans.common import as_stored, current_runs, read
 
 
 def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +93,8 @@ def tag_value_cleanup(spark: SparkSession, tables_dir: str, key: str = "owner")
     behind each clean value and the number of runs carrying them."""
     tags = read(spark, tables_dir, "run_tags").where(F.col("key") == key)
     clean = F.lower(F.regexp_replace("value", r"(?U)^\s+|\s+$", ""))
-    tags = tags.withColumn("clean_value", clean)
-    raws = tags.select("clean_value", "value").distinct().groupBy("clean_value").agg(
-        F.array_sort(F.collect_list("value")).alias("raw_values"))
-    runs = tags.groupBy("clean_value").agg(F.count_distinct("run_id").alias("n_runs"))
-    return raws.join(runs, "clean_value", "full").select("clean_value", "raw_values", "n_runs")
+    return tags.groupBy(clean.alias("clean_value")).agg(
+        F.array_sort(F.collect_set("value")).alias("raw_values"), F.count_distinct("run_id").alias("n_runs"))
 
 
 def latest_ticks_per_instigator(spark: SparkSession, tables_dir: str, n: int = 3,
@@ -117,7 +114,7 @@ def sensor_tick_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type, nulls and distinct values of the runs feed."""
-    return frames.table_profile(read(spark, tables_dir, "run_updates"))
+    return frames.table_profile(as_stored(spark, tables_dir, "run_updates"))
 
 
 def timestamp_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

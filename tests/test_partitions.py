@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.cron import parse_cron
@@ -101,3 +102,25 @@ def test_last_cron_tick_before_instant(spark):
     assert weekday.where(F.col("tick") <= P.ntz(as_of)).agg(F.max("tick")).first()[0] == datetime(2024, 3, 29, 6)
     sp = P.cron_ticks(spark, ["30 2 * * *"], "America/Sao_Paulo", P.ntz(datetime(2024, 3, 20)), P.ntz(as_of))
     assert sp.where(F.col("tick") <= P.ntz(as_of)).agg(F.max("tick")).first()[0] == datetime(2024, 3, 31, 5, 30)
+
+
+@pytest.mark.parametrize("cron,starts", [
+    ("0 0 1 * *", [datetime(2024, 1, 1), datetime(2024, 2, 1)]),
+    ("0 6 29 2 *", [datetime(2020, 2, 29, 6), datetime(2020, 2, 29, 6)]),
+    ("0 0 1 7 *", [datetime(2023, 7, 1), datetime(2023, 7, 1)]),
+])
+def test_rare_schedules_keep_every_event(spark, cron, starts):
+    events = spark.createDataFrame([(1, datetime(2024, 1, 20)), (2, datetime(2024, 2, 20))], "id long, ts timestamp_ntz")
+    rows = P.label_cron_windows(events, "ts", [cron], "UTC").orderBy("id").collect()
+    assert [r["window_start"] for r in rows] == starts
+    assert all(r["window_end"] > r["ts"] for r in rows)
+
+
+def test_hourly_keys_are_utc_in_any_zone(spark):
+    ds = spark.createDataFrame([("x", "hourly", datetime(2024, 1, 5, 9), "Europe/Berlin")],
+                               "asset_key string, partitions_def string, partition_start timestamp_ntz, timezone string")
+    cal = P.calendar(ds, datetime(2024, 1, 5, 11)).orderBy("idx").collect()
+    assert [(r["partition_key"], r["window_start"]) for r in cal][0] == ("2024-01-05-08:00", datetime(2024, 1, 5, 8))
+    keys = ds.withColumn("partition", F.lit("2024-01-05-10:00"))
+    got = P.parse_keys(keys, datetime(2024, 1, 5, 11)).first()
+    assert got["valid"] and got["window_start"] == datetime(2024, 1, 5, 10)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frames, tables as T
 from quarry.session import work_dir
+from quarry.sources import sinks
 
 
 @pytest.fixture()
@@ -76,3 +77,30 @@ def test_register_keys_only_adds_unseen(spark, schema):
     offer = spark.createDataFrame([("t", "k1"), ("t", "K1"), ("t", "k1")], "d string, p string")
     assert T.register_keys(spark, reg, offer, ["d", "p"]) == 2
     assert T.register_keys(spark, reg, offer, ["d", "p"]) == 0
+
+
+def test_replayed_upsert_adds_no_history(spark, schema):
+    rows = spark.createDataFrame([(1, 10, None), (1, 20, "b"), (2, 10, None), (2, 10, None)], "k long, t long, v string")
+    for _ in range(2):
+        T.upsert_latest(spark, f"{schema}.cur", f"{schema}.hist", rows, ["k"], "t")
+    assert sorted(map(tuple, spark.table(f"{schema}.hist").collect()), key=str) == [(1, 10, None), (1, 20, "b"), (2, 10, None)]
+    assert {tuple(r) for r in spark.table(f"{schema}.cur").collect()} == {(1, 20, "b"), (2, 10, None)}
+
+
+def test_snapshot_closes_the_stored_version(spark, schema):
+    table = f"{schema}.snapshots"
+    feed = lambda *rows: spark.createDataFrame(list(rows), "k long, t long, v string")
+    T.scd2_apply(spark, table, feed((1, 1, "a"), (2, 1, None)), "k", "t", ["v"])
+    second = feed((1, 5, "b"), (2, 5, None), (3, 5, "new"))
+    for _ in range(2):
+        T.scd2_apply(spark, table, second, "k", "t", ["v"])
+        got = {(r["k"], r["v"], r["valid_from"], r["valid_to"], r["is_current"]) for r in spark.table(table).collect()}
+        assert got == {(1, "a", 1, 5, False), (1, "b", 5, None, True), (2, None, 1, None, True), (3, "new", 5, None, True)}
+        assert spark.table(table).count() == 4
+
+
+def test_warehouse_append_goes_by_name(spark, schema):
+    table = f"{schema}.W"
+    sinks.warehouse_append(spark, spark.createDataFrame([("a", "b")], "x string, y string"), table)
+    sinks.warehouse_append(spark, spark.createDataFrame([("d", "c")], "y string, x string"), table)
+    assert {tuple(r) for r in sinks.read_warehouse(spark, table).select("x", "y").collect()} == {("a", "b"), ("c", "d")}
