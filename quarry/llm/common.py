@@ -54,6 +54,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Lists with up to so many values in all are sent to every task; that is about 100 MB.
+SENT_VALUES = 16_000_000
+
+
+def with_lists(docs: DataFrame, lists: DataFrame, how: str, *arrays: str) -> DataFrame:
+    """``docs`` joined to one row per ``doc_id`` that holds ``arrays``.
+
+    While the lists are short they travel to the texts; beyond ``SENT_VALUES`` both are shuffled.
+    """
+    size = sum((F.coalesce(F.size(a), F.lit(0)) for a in arrays), F.lit(2))
+    values = lists.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return docs.join(F.broadcast(lists) if values <= SENT_VALUES else lists, "doc_id", how)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
