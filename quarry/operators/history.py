@@ -35,6 +35,54 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.unix_micros(c.cast("timestamp")) / 1e6
 
 
+def marker_spans(markers: DataFrame) -> DataFrame:
+    """Named spans inside steps: the latest START and END mark (greatest id) of every run, step and
+    marker, with the seconds between them. Marks of whole runs (no step) are left out."""
+    latest = lambda edge: F.max(F.when(F.col("edge") == edge, F.struct("id", "timestamp")))["timestamp"]
+    spans = markers.where(F.col("step_key").isNotNull()).groupBy("run_id", "step_key", "marker").agg(
+        latest("START").alias("start_time"), latest("END").alias("end_time"))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    return spans.withColumn("duration_s", (micros("end_time") - micros("start_time")) / 1e6)
+
+
+def hourly_load(runs: DataFrame, first: float, hours: int) -> DataFrame:
+    """Load per hour from the Unix second ``first`` on: ``hour_no``, ``n_started``, ``peak_active`` and
+    ``busy_s`` of runs active from ``start_time`` (included) to ``end_time`` (excluded).
+
+    Starts and ends are summed per instant; within an hour a running sum follows them, and the net
+    of all earlier hours is added, so no task sees more than one hour.
+    """
+    hour = F.greatest(F.floor((F.col("t") - first) / 3600), F.lit(-1)).cast("int")
+    active = runs.where("end_time > start_time")
+    steps = (active.select(F.col("start_time").alias("t"), F.lit(1).alias("change"))
+             .unionByName(active.select(F.col("end_time").alias("t"), F.lit(-1).alias("change"))))
+    every = runs.sparkSession.range(hours).select((F.col("id") * 3600.0 + first).alias("t"), F.lit(0).alias("change"))
+    instants = steps.unionByName(every).groupBy("t").agg(F.sum("change").alias("change")).withColumn("hour_no", hour)
+    # One row per hour: few enough to run through in one task.
+    net = instants.groupBy("hour_no").agg(F.sum("change").alias("change"))
+    before = net.select("hour_no", F.coalesce(F.sum("change").over(
+        Window.orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carried"))
+    in_hour = Window.partitionBy("hour_no").orderBy("t")
+    until = F.coalesce(F.lead("t").over(in_hour), (F.col("hour_no") + 1) * 3600.0 + first)
+    level = instants.withColumns({"level": F.sum("change").over(in_hour), "until": until}).join(before, "hour_no")
+    load = level.where(F.col("hour_no").between(0, hours - 1)).groupBy("hour_no").agg(
+        F.max(F.col("level") + F.col("carried")).alias("peak_active"),
+        F.sum((F.col("level") + F.col("carried")) * (F.col("until") - F.col("t"))).alias("busy_s"))
+    started = runs.select(F.col("start_time").alias("t")).groupBy(hour.alias("hour_no")).agg(F.count("*").alias("n_started"))
+    return load.join(started, "hour_no", "left").select("hour_no", F.coalesce("n_started", F.lit(0)).alias("n_started"), "peak_active", "busy_s")
+
+
+def failure_causes(failures: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Step failures by job, step and error class: the last line of a failure's message up to its first
+    colon. ``failures`` has the JSON body as ``event``; ``jobs`` names each run's job."""
+    lines = F.filter(F.split(F.get_json_object("event", "$.message"), "\n"), lambda line: line.rlike(r"\S"))
+    last = F.substring_index(F.try_element_at(lines, F.lit(-1)), ":", 1)
+    named = failures.withColumn("error_class", F.regexp_replace(last, r"(?U)^\s+|\s+$", "")).join(jobs, "run_id", "left")
+    return named.groupBy("job_name", "step_key", "error_class").agg(
+        F.count("*").alias("n_failures"), F.count_distinct("run_id").alias("n_runs"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
 def filter_history(events: DataFrame, event_type: str | None = None, asset_keys: Sequence[str] | None = None,
                    partitions: Sequence[str] | None = None, after_cursor: int | None = None,
                    before_cursor: int | None = None, after_timestamp: datetime | None = None,

@@ -281,3 +281,13 @@ def register_keys(spark: SparkSession, registry: str, offered: DataFrame, keys:
     if n:
         align_to(new, spark.table(registry).schema).write.insertInto(registry)
     return n
+
+
+def remove_keys(spark: SparkSession, registry: str, unwanted: DataFrame, keys: Sequence[str]) -> int:
+    """Remove keys from a registry (exact comparison) and return how many went. Keys that are not
+    registered change nothing; a removed key can be registered again."""
+    stored = spark.table(registry)
+    gone = stored.join(unwanted.select(*keys).distinct(), list(keys), "left_semi").count()
+    if gone:
+        rewrite(spark, registry, stored.join(unwanted.select(*keys).distinct(), list(keys), "left_anti"))
+    return gone

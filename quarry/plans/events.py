@@ -52,6 +52,37 @@ def latest_materializations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("asset_key", F.col("id").alias("event_id"), "run_id", "partition", "timestamp")
 
 
+def step_marker_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spans inside steps, such as worker start-up, from their latest marks."""
+    return history.marker_spans(read(spark, tables_dir, "step_markers"))
+
+
+STEP_MARKER_SPANS_SQL = """
+WITH m AS (SELECT run_id, step_key, marker,
+                  arg_max({'t': timestamp}, id) FILTER (WHERE edge = 'START') AS s,
+                  arg_max({'t': timestamp}, id) FILTER (WHERE edge = 'END') AS e
+           FROM step_markers WHERE step_key IS NOT NULL GROUP BY ALL)
+SELECT run_id, step_key, marker, s.t AS start_time, e.t AS end_time, (epoch_us(e.t) - epoch_us(s.t)) / 1e6 AS duration_s FROM m
+"""
+
+
+def failure_causes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which errors make steps fail, per job and step."""
+    failures = events_once(spark, tables_dir, normalize=False, where=F.col("event_type") == "STEP_FAILURE",
+                           columns=["id", "run_id", "step_key", "timestamp", "event"])
+    return history.failure_causes(failures, current_runs(spark, tables_dir).select("run_id", "job_name"))
+
+
+FAILURE_CAUSES_REPORT_SQL = r"""
+WITH f AS (SELECT DISTINCT id, run_id, step_key, timestamp, event FROM event_logs WHERE event_type = 'STEP_FAILURE'),
+l AS (SELECT *, list_filter(string_split(json_extract_string(event, '$.message'), chr(10)), lambda x: regexp_matches(x, '\S')) AS lines FROM f),
+j AS (SELECT run_id, arg_max(job_name, update_timestamp) AS job_name FROM run_updates GROUP BY run_id)
+SELECT job_name, step_key, trim(string_split(lines[-1], ':')[1]) AS error_class, count(*) AS n_failures,
+       count(DISTINCT l.run_id) AS n_runs, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM l LEFT JOIN j ON j.run_id = l.run_id GROUP BY 1, 2, 3
+"""
+
+
 def latest_materialization_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest visible write of every dataset partition."""
     writes = visible(materializations(spark, tables_dir), catalog(spark, tables_dir))

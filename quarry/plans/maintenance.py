@@ -101,6 +101,22 @@ def tick_retention_purge(spark: SparkSession, tables_dir: str, before: datetime
     return spark.table(table).select("id", "instigator_name", "status", "timestamp")
 
 
+def dynamic_partition_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from the stored registry of dynamic partitions the keys that no event has used."""
+    table = f"{scratch_schema(spark, 'registry')}.dynamic_partitions"
+    read(spark, tables_dir, "dynamic_partitions").select("partitions_def_name", "partition", "create_timestamp").write.saveAsTable(table)
+    used = read(spark, tables_dir, "event_logs").where(F.col("partition").isNotNull()).select("partition").distinct()
+    unused = spark.table(table).join(used, "partition", "left_anti")
+    T.remove_keys(spark, table, unused, ["partitions_def_name", "partition"])
+    return spark.table(table)
+
+
+DYNAMIC_PARTITION_CLEANUP_SQL = """
+SELECT partitions_def_name, partition, create_timestamp FROM dynamic_partitions
+WHERE partition IN (SELECT partition FROM event_logs WHERE partition IS NOT NULL)
+"""
+
+
 def run_status_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the runs feed in place, setting CANCELING rows to CANCELED."""
     table = f"{scratch_schema(spark, 'runs')}.run_updates"

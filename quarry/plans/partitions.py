@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.keys import json_key
 from quarry.operators import history, partitions as P
 from quarry.plans.common import catalog, current_runs, edges, events_once, materializations, read, visible
+from quarry.plans.events import latest_materialization_per_partition
 
 AS_OF = datetime(2024, 4, 1)
 LABEL_ZONE = "Europe/Berlin"
@@ -213,6 +214,34 @@ def key_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetime
     return all_links.select(cols).unionByName(last_links.select(cols)).unionByName(ident.select(cols)).distinct()
 
 
+#: Markets that the regions of a dataset roll up to, and the regions that the summary report needs.
+REGION_MARKETS = {"emea": ["east"], "apac": ["east", "pacific"], "amer": ["west", "pacific"], "latam": ["west"]}
+MARKETS = ["east", "west", "pacific"]
+REPORT_REGIONS = ["amer", "emea"]
+
+
+def needed_regions(mapping: dict[str, list[str]], markets: list[str], report: list[str]) -> dict[str, list[str]]:
+    """For each child key, the parent keys it depends on. A key that neither side has is an error."""
+    unknown = ({*mapping, *report} - set(P.STATIC_REGIONS)) | ({m for ms in mapping.values() for m in ms} - set(markets))
+    if unknown:
+        raise ValueError(f"mapping names unknown partition keys {sorted(unknown)}")
+    return {m: sorted(r for r, ms in mapping.items() if m in ms) for m in markets} | {"report": sorted(report)}
+
+
+def rollup_readiness(spark: SparkSession, tables_dir: str, mapping: dict[str, list[str]] | None = None) -> DataFrame:
+    """Which market roll-ups of regional datasets, and the report over chosen regions, have all the
+    partitions they need."""
+    needs = needed_regions(mapping or REGION_MARKETS, MARKETS, REPORT_REGIONS)
+    children = spark.createDataFrame(list(needs.items()), "child_partition string, needed array<string>")
+    parents = catalog(spark, tables_dir).where(F.col("partitions_def") == "static:region").select("asset_key")
+    wanted = parents.crossJoin(F.broadcast(children)).withColumn("partition", F.explode("needed"))  # a few children
+    latest = latest_materialization_per_partition(spark, tables_dir).select("asset_key", "partition", "event_id")
+    found = wanted.join(latest, ["asset_key", "partition"], "left").groupBy("asset_key", "child_partition", "needed").agg(
+        F.array_sort(F.collect_set(F.when(F.col("event_id").isNotNull(), F.col("partition")))).alias("written"),
+        F.max("event_id").alias("last_event_id"))
+    return found.withColumn("ready", F.col("written") == F.col("needed"))
+
+
 def multi_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Links from two-dimensional keys ``d|r`` to a daily key ``d`` or a static key ``r``."""
     e = _edges_with_defs(spark, tables_dir).where(_is_multi_edge())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -67,6 +69,19 @@ def job_reliability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.job_reliability(current_runs(spark, tables_dir))
 
 
+def hourly_run_load(spark: SparkSession, tables_dir: str, start: datetime = datetime(2024, 1, 1),
+                    end: datetime = datetime(2024, 4, 1)) -> DataFrame:
+    """Per UTC hour: runs started, most runs active at once and total running time. Runs still open
+    are active until ``end``."""
+    seconds = lambda t: t.replace(tzinfo=timezone.utc).timestamp()
+    open_end = F.when(F.col("status").isin("QUEUED", "STARTED", "CANCELING"), F.lit(seconds(end)))
+    runs = current_runs(spark, tables_dir).select("start_time", F.coalesce("end_time", open_end).alias("end_time"))
+    load = history.hourly_load(runs.where("start_time is not null and end_time is not null"), seconds(start),
+                               int((end - start).total_seconds() // 3600))
+    hour = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour_no"))
+    return load.select(hour.alias("hour"), "n_started", F.col("peak_active").cast("long").alias("peak_active"), "busy_s")
+
+
 def run_duration_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """describe-style statistics of run durations per job."""
     runs = current_runs(spark, tables_dir).select(
@@ -237,3 +252,17 @@ SELECT run_id, strftime(update_timestamp, '%Y-%m-%d %H:%M:%S.%f') || ' +0000' AS
        update_timestamp AS back
 FROM run_updates
 """
+
+HOURLY_RUN_LOAD_SQL = f"""
+WITH r AS (SELECT start_time AS s, coalesce(end_time, CASE WHEN status IN ('QUEUED', 'STARTED', 'CANCELING')
+                                                           THEN epoch(TIMESTAMP '2024-04-01') END) AS e
+           FROM ({_CURRENT_RUNS_SQL}) WHERE start_time IS NOT NULL),
+k AS (SELECT * FROM r WHERE e IS NOT NULL),
+h AS (SELECT epoch(t) AS a, t AS hour FROM (SELECT unnest(range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR)) AS t)),
+i AS (SELECT a, a AS t FROM h UNION SELECT a, s FROM h JOIN k ON s >= a AND s < a + 3600),
+n AS (SELECT a, t, (SELECT count(*) FROM k WHERE k.s <= i.t AND k.e > i.t) AS n FROM i),
+p AS (SELECT a, max(n) AS peak FROM n GROUP BY a)
+SELECT h.hour, (SELECT count(*) FROM k WHERE s >= h.a AND s < h.a + 3600) AS n_started, p.peak AS peak_active,
+       coalesce((SELECT sum(least(e, h.a + 3600) - greatest(s, h.a)) FROM k WHERE e > s AND s < h.a + 3600 AND e > h.a), 0.0) AS busy_s
+FROM h JOIN p ON p.a = h.a
+"""
