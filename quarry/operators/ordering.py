@@ -19,8 +19,8 @@ _PID = "_quarry_pid"
 
 
 def _range_sorted(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
-    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a number, the session's shuffle partitions apply, which are set to suit the data.
+    ranged = df.repartitionByRange(*([num_partitions] if num_partitions else []), *order).sortWithinPartitions(*order)
     # Materialise once so partition ids and their contents are fixed for both passes below.
     return cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
 
