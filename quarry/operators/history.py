@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.operators.frames import equalities
 
 RUN_END_TYPES = ("RUN_SUCCESS", "RUN_FAILURE", "RUN_CANCELED")
 STEP_END_TYPES = ("STEP_SUCCESS", "STEP_FAILURE")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import tables as T
-from quarry.operators.frames import latest_per_key
 from quarry.plans.common import events_once, read
 from quarry.session import work_dir
 
