@@ -13,6 +13,9 @@ from quarry.session import cut_lineage
 
 BUCKET_BITS = 12
 
+#: Thresholds of up to so many sources are sent to all tasks.
+SENT_SOURCES = 100_000
+
 
 def source_targets(sized: DataFrame, weights: Sequence[float], budget_share: float,
                    max_repeats: int) -> DataFrame:
@@ -93,6 +96,14 @@ def with_thresholds(docs: DataFrame, weights: Sequence[float], budget_share: flo
     return sized, thresholds(sized, source_targets(sized, weights, budget_share, max_repeats))
 
 
+def with_source(rows: DataFrame, mix: DataFrame) -> DataFrame:
+    """``rows`` as ``doc`` with the thresholds of their source as ``mix``, which travel to the rows unless
+    there are very many sources."""
+    mix = cut_lineage(mix)
+    mix = F.broadcast(mix) if mix.count() <= SENT_SOURCES else mix
+    return rows.alias("doc").join(mix.alias("mix"), F.col("doc.source").eqNullSafe(F.col("mix.source")))
+
+
 def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: float = 1.5,
              max_repeats: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``size`` in words, ``source_size``, ``target`` of its source
@@ -103,7 +114,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share
     table gives an empty plan. Other columns are ignored.
     """
     sized, mix = with_thresholds(docs, weights, budget_share, max_repeats)
-    out = sized.alias("doc").join(mix.alias("mix"), F.col("doc.source").eqNullSafe(F.col("mix.source")))
+    out = with_source(sized, mix)
     return out.select("doc.doc_id", "doc.size", "mix.source_size", "mix.target",
                       (copies_taken(F.col("doc.hash")) * F.col("doc.size")).alias("taken"))
 
@@ -115,7 +126,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: f
     Documents without words have nothing to take and stay out.
     """
     _, mix = with_thresholds(docs, weights, budget_share, max_repeats)
-    out = docs.alias("doc").join(mix.alias("mix"), F.col("doc.source").eqNullSafe(F.col("mix.source")))
+    out = with_source(docs, mix)
     (copy,) = free_names(docs, "copy")
     times = F.when(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), copies_taken(F.xxhash64("doc.doc_id", "doc.text")))
     copies = F.array_repeat(F.lit(0), F.coalesce(times, F.lit(0)).cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.common import staged
+from quarry.llm.common import staged, with_lists
 from quarry.llm.components import components
 from quarry.llm.grams import add_columns
 from quarry.session import ship_package
@@ -199,6 +199,10 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat an id one stays. Rows without an id are not compared and stay.
     """
-    first = grouped(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    groups = staged(grouped(docs.where("doc_id is not null")), "near-duplicates")
+    later = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = with_lists(docs, later, "left_anti")
+    repeated = staged(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    return with_lists(kept, repeated, "left_anti").unionByName(with_lists(kept, repeated, "left_semi").dropDuplicates(["doc_id"]))
