@@ -7,6 +7,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
@@ -290,11 +291,15 @@ def may_match(earlier: list[np.ndarray], later: list[np.ndarray]) -> np.ndarray:
     return found[~long | (differ(3, found) + differ(4, found) + differ(5, found) <= most)]
 
 
-def pairs_of_groups(group: np.ndarray, rows: dict[str, np.ndarray], most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pairs_of_groups(group: np.ndarray, rows: dict[str, np.ndarray], most: int | None,
+                    entry: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(later, earlier, more)`` rows of the same group that pass the filters.
 
     With ``most``, a line keeps its earliest pairs, and ``more`` says that others were left out.
+    ``entry`` has ascending numbers, equal for rows of the same line, which are no pair.
     """
+    entry = np.arange(len(group)) if entry is None else entry
+    before = np.searchsorted(entry, entry)
     starts = runs(group)
     size = np.diff(np.append(starts, len(group)))
     columns = [rows[c] for c in ("n", "place", *PARITY)]
@@ -303,22 +308,22 @@ def pairs_of_groups(group: np.ndarray, rows: dict[str, np.ndarray], most: int |
     least = 1
     for largest in (*(x for x in (4, 16, 64) if x < SMALL_GROUP), SMALL_GROUP):
         own = np.flatnonzero(np.repeat((size > least) & (size <= largest), size))
-        mine, values = group[own], [c[own] for c in columns]
+        mine, lines, values = group[own], entry[own], [c[own] for c in columns]
         for apart in range(1, min(largest, len(own))):
             hit = may_match([v[:-apart] for v in values], [v[apart:] for v in values])
-            hit = hit[mine[hit] == mine[hit + apart]]
+            hit = hit[(mine[hit] == mine[hit + apart]) & (lines[hit] != lines[hit + apart])]
             later.append(own[hit + apart])
             earlier.append(own[hit])
         least = largest
     for start, end in zip(starts[size > SMALL_GROUP], (starts + size)[size > SMALL_GROUP]):
         for row in (np.flatnonzero(rows["asks"][start + 1:end]) + start + 1).tolist():
             # Copies find a match among the first lines; only the others are held against all.
-            for a, b in ((start, min(start + 256, row)), (start + 256, row)):
+            for a, b in ((start, min(start + 256, before[row])), (start + 256, before[row])):
                 hit = may_match([c[a:b] for c in columns], [np.full(max(b - a, 0), c[row]) for c in columns]) + a
                 earlier.append(hit)
                 later.append(np.full(len(hit), row))
                 if most is not None and len(hit):
-                    if b < row:
+                    if b < before[row]:
                         cut.append(np.array([row]))
                     break
     later, earlier = np.concatenate(later), np.concatenate(earlier)
@@ -346,9 +351,18 @@ def candidates(entries: DataFrame, most: int | None) -> DataFrame:
         word, block = (table.column(c).to_numpy() for c in ("word", "block"))
         return (np.diff(word) != 0) | (np.diff(block) != 0)
 
+    def numbered(new: np.ndarray, size: int) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(new)]) if size else np.zeros(0, np.int64)
+
     def compared(table: pa.Table) -> pa.RecordBatch:
-        group = np.concatenate([[0], np.cumsum(changes(table))]) if table.num_rows else np.zeros(0, np.int64)
-        later, earlier, more = pairs_of_groups(group, {c: table.column(c).to_numpy() for c in ("n", "place", *PARITY, "asks")}, most)
+        size, new = table.num_rows, changes(table)
+        # A row that the corpus repeats has its lines here more than once.
+        other = new | (np.diff(table.column("line").to_numpy()) != 0)
+        if size:
+            ids = table.column("doc_id")
+            other |= pc.not_equal(ids.slice(1), ids.slice(0, size - 1)).to_numpy()
+        later, earlier, more = pairs_of_groups(
+            numbered(new, size), {c: table.column(c).to_numpy() for c in ("n", "place", *PARITY, "asks")}, most, numbered(other, size))
         ends = [table.column(c).take(pa.array(at)) for at in (later, earlier) for c in ("doc_id", "line")]
         return pa.RecordBatch.from_arrays([*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.nulls(0, c.type) for c in ends), pa.array(more)],
                                           names=schema.names)
