@@ -6,13 +6,16 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from quarry.llm.common import staged
 from quarry.llm.grams import slices
 from quarry.session import ship_package
 
@@ -20,8 +23,9 @@ from quarry.session import ship_package
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
 
-#: Documents of one index shard. Neighbours are looked for within a shard.
-SHARD_ROWS = 256
+#: Documents of one index shard. Neighbours are looked for within a shard, which holds documents with the
+#: same telling terms.
+SHARD_ROWS = 1024
 
 #: Usual BM25 constants: saturation of repeated terms, and weight of the document's length.
 K1, B = 1.2, 0.75
@@ -40,21 +44,56 @@ def token_ids(ranks_file: bytes, text: str | None) -> np.ndarray:
     return np.append(ids, 0).astype("<u4")
 
 
+class Corpus(NamedTuple):
+    """How many documents hold each term, the number of documents and their mean length."""
+
+    df: np.ndarray
+    size: int
+    mean: float
+
+
+def document_counts(docs: list[np.ndarray], vocabulary: int = 0) -> np.ndarray:
+    """How many of ``docs``, given as token ids, hold each term."""
+    return np.bincount(np.concatenate([np.unique(ids) for ids in docs]), minlength=vocabulary)
+
+
+def postings(docs: list[np.ndarray], corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and BM25 weight of all telling terms of ``docs``, document by document.
+
+    A term of one document finds nothing, one of half the documents tells nothing.
+    """
+    found = [np.unique(ids, return_counts=True) for ids in docs]
+    doc = np.repeat(np.arange(len(docs)), [len(terms) for terms, _ in found])
+    term = np.concatenate([t for t, _ in found])
+    tf = np.concatenate([n for _, n in found]).astype(np.float64)
+    size = np.array([len(ids) for ids in docs], dtype=np.float64)
+    df = corpus.df[term]
+    telling = (df > 1) & (2 * df < corpus.size)
+    doc, term, tf, df = doc[telling], term[telling], tf[telling], df[telling]
+    idf = np.log((corpus.size - df + 0.5) / (df + 0.5))
+    return doc, term.astype(np.int64), idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / corpus.mean))
+
+
+def top_terms(doc: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+    """The two weightiest terms of each of ``size`` documents as one number; 0 stands for none."""
+    order = np.lexsort((-weight, doc))
+    doc, term = doc[order], term[order]
+    place = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    out = np.zeros(size, dtype=np.int64)
+    for at, shift in ((0, 32), (1, 0)):
+        out[doc[place == at]] |= term[place == at] + 1 << shift
+    return out
+
+
 class Shard:
-    """A BM25 inverted index over a few hundred documents, given as token ids."""
-
-    def __init__(self, docs: list[np.ndarray]):
-        found = [np.unique(ids, return_counts=True) for ids in docs]
-        doc = np.repeat(np.arange(len(docs)), [len(terms) for terms, _ in found])
-        terms, self.term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
-        tf = np.concatenate([n for _, n in found]).astype(np.float64)
-        size = np.array([len(ids) for ids in docs], dtype=np.float64)
-        df = np.bincount(self.term, minlength=len(terms))
-        idf = np.log((len(docs) - df + 0.5) / (df + 0.5))
-        weight = idf[self.term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / size.mean()))
-        # A term of one document finds nothing, one of half the documents tells nothing.
-        telling = (df[self.term] > 1) & (idf[self.term] > 0)
-        doc, weight, self.term = doc[telling], weight[telling], self.term[telling]
+    """A BM25 inverted index over some documents, given as token ids, of a ``corpus`` (default: just these)."""
+
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None):
+        corpus = corpus or Corpus(document_counts(docs), len(docs), float(np.mean([len(ids) for ids in docs])))
+        doc, term, weight = postings(docs, corpus)
+        shared = np.bincount(term)[term] > 1 if len(term) else np.zeros(0, dtype=bool)
+        doc, weight = doc[shared], weight[shared]
+        terms, self.term = np.unique(term[shared], return_inverse=True)
         self.of_doc = np.searchsorted(doc, np.arange(len(docs) + 1))
         by_term = np.argsort(self.term, kind="stable")
         self.doc, self.weight = doc[by_term], weight[by_term]
@@ -113,6 +152,47 @@ def filled(lengths: list[int], index: Shard, window: int) -> Iterator[tuple[int,
                 room = 1 << (offset.bit_length() - 1) if offset else 0
 
 
+def corpus_of(tokens: DataFrame, vocabulary: int) -> Corpus:
+    """Counts over all documents (``ids``); they have one number for each term of the vocabulary."""
+    def run(batches):
+        df = np.zeros(vocabulary, dtype=np.int64)
+        for batch in slices(batches):
+            df += document_counts(unpacked(batch), vocabulary)
+        term = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(df[term])], names=["term", "df"])
+
+    schema = StructType([StructField("term", LongType()), StructField("df", LongType())])
+    counts = tokens.select("ids").mapInArrow(run, schema).groupBy("term").agg(F.sum("df").alias("df")).toArrow()
+    df = np.zeros(vocabulary, dtype=np.int64)
+    df[counts["term"].to_numpy()] = counts["df"].to_numpy()
+    size, mean = tokens.agg(F.count("ids"), F.avg(F.octet_length("ids") / 4)).first()
+    return Corpus(df, size, mean or 1.0)
+
+
+def unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_buffer(), dtype="<u4") for ids in batch.column("ids")]
+
+
+def by_content(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+    """``tokens`` in an order that brings documents with the same telling terms together.
+
+    The first terms are ones that enough documents for a shard have; rarer ones order the documents
+    that agree in these, however many they are.
+    """
+    schema = StructType([*tokens.schema, StructField("topic", LongType()), StructField("detail", LongType())])
+
+    def run(batches):
+        for batch in slices(batches):
+            doc, term, weight = postings(unpacked(batch), corpus)
+            often = corpus.df[term] >= SHARD_ROWS
+            topic = top_terms(doc[often], term[often], weight[often], batch.num_rows)
+            detail = top_terms(doc, term, weight, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topic), pa.array(detail)], names=schema.names)
+
+    order = ["topic", "detail", "doc_id"]
+    return tokens.mapInArrow(run, schema).repartitionByRange(*order).sortWithinPartitions(*order).select(tokens.columns)
+
+
 PIECES = [StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType()),
           StructField("doc_tokens", LongType()), StructField("sequence_id", LongType()), StructField("offset", LongType())]
 
@@ -124,18 +204,28 @@ def packed(docs: DataFrame, ranks_path: str, window: int = 1024) -> DataFrame:
     ``ranks_path`` names a byte-pair vocabulary as ranked tokens. Id 0 ends each document, so a null
     or empty text is one token. Repeated rows are packed one by one. Sequences hold ``window`` (a
     power of two) ids, or a smaller power of two at the end of an index shard. Only
-    ``doc_id`` and ``text`` are read.
+    ``doc_id`` and ``text`` are read. Documents with the same telling terms meet in one shard,
+    wherever they stand in the input.
     """
     ranks_file = Path(ranks_path).read_bytes()
     ship_package(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"], *PIECES])
+    encoded = StructType([docs.schema["doc_id"], StructField("ids", BinaryType())])
+
+    def encode(batches):
+        for batch in slices(batches):
+            ids = [token_ids(ranks_file, t).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=encoded.names)
+
+    tokens = staged(docs.select("doc_id", "text").mapInArrow(encode, encoded), "token-ids")
+    corpus = corpus_of(tokens, len(ranks_file.splitlines()) + 1)
 
     def run(batches):
         next_id = TaskContext.get().partitionId() << 40
         for batch in slices(batches, SHARD_ROWS):
-            ids = [token_ids(ranks_file, t) for t in batch.column("text").to_pylist()]
+            ids = unpacked(batch)
             lengths = [len(x) for x in ids]
-            rows = list(filled(lengths, Shard(ids), window))
+            rows = list(filled(lengths, Shard(ids, corpus), window))
             doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*rows))
             pieces = [ids[d][s:s + n].tobytes() for d, s, n, _, _ in rows]
             yield pa.RecordBatch.from_arrays(
@@ -143,4 +233,4 @@ def packed(docs: DataFrame, ranks_path: str, window: int = 1024) -> DataFrame:
                  pa.array(np.array(lengths)[doc]), pa.array(sequence + next_id), pa.array(offset)], names=schema.names)
             next_id += int(sequence[-1]) + 1
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return by_content(tokens, corpus).mapInArrow(run, schema)

@@ -58,6 +58,20 @@ def test_neighbouring_texts_share_a_sequence():
     assert shard.scores(5).tolist() == [0] * 6
 
 
+def test_related_texts_meet_from_all_over_the_input(spark, documents, monkeypatch):
+    """Texts on 40 made-up topics; those of one topic are far apart in the table."""
+    monkeypatch.setattr(packing, "SHARD_ROWS", 16)
+    rng = random.Random(9)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(40 * 6)]
+    rows = [(i, " ".join(rng.choices(names[i % 40 * 6:i % 40 * 6 + 6], k=20))) for i in range(800)]
+    sequences = {}
+    for r in packing.packed(documents(rows), vocabulary("byte_bpe_50k.tiktoken"), window=256).collect():
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["doc_id"] % 40))
+    topics = [[topic for _, topic in sorted(parts)] for parts in sequences.values()]
+    pairs = [a == b for own in topics for a, b in zip(own, own[1:])]
+    assert sum(pairs) > 0.7 * len(pairs) > 100
+
+
 # Made-up languages: each is a set of syllables.
 SYLLABLES = {lang: ["".join(random.Random(f"{lang}{i}").choices(letters, k=3)) for i in range(14)]
              for lang, letters in {"xa": "abcdefghi", "xb": "abcijklmno", "xc": "iopqrsté"}.items()}
