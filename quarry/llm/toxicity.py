@@ -18,9 +18,10 @@ BUCKET_BITS = 22
 #: About so many labelled texts of either class are learned from.
 SAMPLE_PER_CLASS = 2000
 
-#: An n-gram is a feature when its log-count ratio is this large and so many standard errors from 0.
-LEAST_RATIO = 2.0
-LEAST_EVIDENCE = 4.0
+#: An n-gram is a feature when its log-count ratio is this large and a likelihood-ratio test against equal
+#: shares in both classes gives this much (1 % level). With balanced classes 5 toxic texts and no clean one do.
+LEAST_RATIO = 1.7
+LEAST_EVIDENCE = 6.63
 
 
 def buckets(grams: np.ndarray) -> np.ndarray:
@@ -40,11 +41,22 @@ def distinct_grams(text: str, wanted: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint32)
 
 
+def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Likelihood-ratio statistic (G) of n-grams in so many texts of either class."""
+    share, total = (toxic + clean) / (n_toxic + n_clean), np.zeros(len(toxic))
+    for found, n in ((toxic, n_toxic), (clean, n_clean)):
+        for part, expected in ((found, share * n), (n - found, (1 - share) * n)):
+            total += part * np.log(np.where(part > 0, part / np.where(part > 0, expected, 1), 1))
+    return 2 * total
+
+
 def log_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
     """Naive Bayes log-count ratios of n-grams, and which of them are features."""
     p, q = toxic + 1.0, clean + 1.0
     ratio = np.log(p / (n_toxic + 2)) - np.log(q / (n_clean + 2))
-    return ratio, (np.abs(ratio) >= LEAST_RATIO) & (np.abs(ratio) >= LEAST_EVIDENCE * np.sqrt(1 / p + 1 / q))
+    used = np.abs(ratio) >= LEAST_RATIO
+    used[used] = evidence(toxic[used], clean[used], n_toxic, n_clean) >= LEAST_EVIDENCE
+    return ratio, used
 
 
 def logistic(doc: np.ndarray, feature: np.ndarray, scale: np.ndarray, y: np.ndarray,

@@ -119,6 +119,18 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert toxicity.scored(docs, none).where("predicted = 1").count() == 0
 
 
+def test_toxicity_of_many_rare_insults(spark, documents):
+    """Made-up insults, each in about one of fifty toxic texts."""
+    rng = random.Random(7)
+    insults = ["".join(rng.choices("pqrstuvwyz", k=9)) for _ in range(50)]
+    truth = [i % 2 == 0 for i in range(1400)]
+    docs = documents([(i, f"{sentence(rng, 'xa', 30)} {rng.choice(insults) if t else ''} {sentence(rng, 'xa', 30)}") for i, t in enumerate(truth)])
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(t)) for i, t in enumerate(truth) if i < 1200], "doc_id long, toxic int"))
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.scored(docs, model, keep=["doc_id"]).collect()}
+    assert sum(got[i] for i in range(1200, 1400, 2)) >= 95
+    assert sum(got[i] for i in range(1201, 1400, 2)) <= 5
+
+
 @pytest.mark.parametrize("block", [20_000, 150])
 def test_neighbours(spark, monkeypatch, block):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
