@@ -39,6 +39,16 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def light_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to at most about ``size`` bytes, and one row at least, however long the texts are."""
+    for batch in slices(batches):
+        if batch.nbytes <= size or batch.num_rows == 1:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from light_slices([batch.slice(0, half), batch.slice(half)], size)
+
+
 def add_columns(docs: DataFrame, fields: StructType, make: Callable[[], Callable], inputs: Sequence[str] = ("text",),
                 keep: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: all) with new ones that Python derives from ``inputs``.

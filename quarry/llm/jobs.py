@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    language, lines, mixing, neighbours, packing, passages, rules, simhash, tokens, toxicity,
+    alignment, best_fit, language, lines, mixing, neighbours, packing, passages, rules, simhash, tokens, toxicity,
 )
-from quarry.llm.common import held_out
+from quarry.llm.common import held_out, staged
 from quarry.plans.common import read
 
 
@@ -80,3 +80,20 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def few_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as possible; the ids of each piece as a checksum."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = best_fit.cut(read(spark, tables_dir, "documents"), ranks)
+    # Texts are encoded once; only these few columns travel to the tasks that pack.
+    return best_fit.packed(staged(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.aligned(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                              os.path.join(folder, "piece_bpe_32k.model"))
+    out = alignment.rated(staged(alignment.summarised(found), "alignments"))
+    return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,12 +15,9 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from quarry.llm.common import staged
 from quarry.llm.grams import slices
+from quarry.llm.vocabulary import text_ids
 from quarry.session import ship_package
 
-#: How the vocabulary cuts text before merging bytes.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-END_OF_TEXT = "<|endoftext|>"
-
 #: Documents of one index shard. Neighbours are looked for within a shard, which holds documents with the
 #: same telling terms.
 SHARD_ROWS = 1024
@@ -31,17 +26,9 @@ SHARD_ROWS = 1024
 K1, B = 1.2, 0.75
 
 
-@lru_cache(maxsize=2)
-def encoder(ranks_file: bytes):
-    from tiktoken import Encoding
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def token_ids(ranks_file: bytes, text: str | None) -> np.ndarray:
     """The ids of a whole text, with 0 as its end."""
-    ids = encoder(ranks_file).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, 0).astype("<u4")
+    return np.append(text_ids(ranks_file, text or ""), 0).astype("<u4")
 
 
 class Corpus(NamedTuple):
