@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -60,7 +61,32 @@ def groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return number[to[:n] - n], number[to[n:] - n]
 
 
-ALIGNED = [StructField(name, BinaryType()) for name in ("a_ids", "a_groups", "b_ids", "b_groups")]
+ALIGNED = ["a_ids", "a_groups", "b_ids", "b_groups"]
+
+
+def aligned_batches(batches: Iterator[pa.RecordBatch], ranks_file: bytes, model: bytes) -> Iterator[pa.RecordBatch]:
+    """See ``aligned``."""
+    a_bytes, (encoder, b_bytes) = byte_tokens(ranks_file), pieces(model)
+    a_length, b_length = (np.array([len(t) for t in side]) for side in (a_bytes, b_bytes))
+    none = np.zeros(0, np.int32)
+    for batch in light_slices(batches, 1 << 20):
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        a, b = [], []
+        for text, own in zip(texts, encoder.encode(texts, num_threads=1)):
+            spelled = f" {text}".encode()
+            ids = text_ids(ranks_file, f" {text}", special=False) if text else none
+            same = a_length[ids].sum() == len(spelled) and b"".join([b_bytes[i] for i in own]) == spelled
+            a.append(ids if same else none)
+            b.append(np.array(own, np.int32) if same else none)
+        a_starts, b_starts = starts(a), starts(b)
+        a, b = np.concatenate(a), np.concatenate(b)
+        a_groups, b_groups = groups(np.cumsum(a_length[a]), np.cumsum(b_length[b]))
+        before = np.append(b_groups, 0)[b_starts[:-1]]  # groups of earlier texts; of no use where a text has none
+        a_groups -= np.repeat(before, np.diff(a_starts))
+        b_groups -= np.repeat(before, np.diff(b_starts))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), parts(a, a_starts), parts(a_groups, a_starts), parts(b, b_starts), parts(b_groups, b_starts)],
+            names=["doc_id", *ALIGNED])
 
 
 def aligned(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame:
@@ -74,32 +100,8 @@ def aligned(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame:
     """
     ranks_file, model = Path(ranks_path).read_bytes(), Path(pieces_path).read_bytes()
     ship_package(docs.sparkSession)
-    schema = StructType([docs.schema["doc_id"], *ALIGNED])
-
-    def run(batches):
-        a_bytes, (encoder, b_bytes) = byte_tokens(ranks_file), pieces(model)
-        a_length, b_length = (np.array([len(t) for t in side]) for side in (a_bytes, b_bytes))
-        none = np.zeros(0, np.int32)
-        for batch in light_slices(batches, 1 << 20):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            a, b = [], []
-            for text, own in zip(texts, encoder.encode(texts, num_threads=1)):
-                spelled = f" {text}".encode()
-                ids = text_ids(ranks_file, f" {text}", special=False) if text else none
-                same = a_length[ids].sum() == len(spelled) and b"".join([b_bytes[i] for i in own]) == spelled
-                a.append(ids if same else none)
-                b.append(np.array(own, np.int32) if same else none)
-            a_starts, b_starts = starts(a), starts(b)
-            a, b = np.concatenate(a), np.concatenate(b)
-            a_groups, b_groups = groups(np.cumsum(a_length[a]), np.cumsum(b_length[b]))
-            before = np.append(b_groups, 0)[b_starts[:-1]]  # groups of earlier texts; of no use where a text has none
-            a_groups -= np.repeat(before, np.diff(a_starts))
-            b_groups -= np.repeat(before, np.diff(b_starts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), parts(a, a_starts), parts(a_groups, a_starts), parts(b, b_starts),
-                 parts(b_groups, b_starts)], names=schema.names)
-
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = StructType([docs.schema["doc_id"], *[StructField(name, BinaryType()) for name in ALIGNED]])
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: aligned_batches(batches, ranks_file, model), schema)
 
 
 def starts(lists: list[np.ndarray]) -> np.ndarray:
@@ -142,38 +144,42 @@ SUMMARY = [*[StructField(name, LongType()) for name in ("n_a", "n_b", "n_groups"
            StructField("pairs", BinaryType()), StructField("times", BinaryType())]
 
 
-def summarised(alignments: DataFrame) -> DataFrame:
-    """One row per row of ``aligned``: its numbers of tokens and groups, the SHA-256 of the groups written as
-    ``a1,a2|b1;a3|b2,b3`` (empty without tokens), and its links.
+def summarised_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summaries of the batches of ``aligned``."""
+    for batch in batches:
+        (a, a_at), (a_groups, _), (b, b_at), (b_groups, _) = (whole(batch.column(name)) for name in ALIGNED)
+        b_last = np.diff(np.append(b_groups, 0).astype(np.int64)) != 0
+        b_last[b_at[1:][np.diff(b_at) > 0] - 1] = True
+        n_groups = np.diff(np.append(0, np.cumsum(b_last))[b_at])
+        before = np.cumsum(n_groups) - n_groups
+        a_groups, b_groups = (g + np.repeat(before, np.diff(at)) for g, at in ((a_groups, a_at), (b_groups, b_at)))
+        texts = spelled(a, a_groups, b, b_groups)
+        links = a[np.diff(a_groups, append=-1) != 0].astype(np.int64) << 32 | b[b_last]
+        hashes, pairs, times = [], [], []
+        for doc, (at, n) in enumerate(zip(before, n_groups)):
+            own = texts[a_at[doc] + b_at[doc]:a_at[doc + 1] + b_at[doc + 1]].tobytes().translate(None, b"\0")
+            hashes.append(hashlib.sha256(own[:-1]).hexdigest() if own else "")
+            found = np.unique(links[at:at + n], return_counts=True)
+            pairs.append(found[0])
+            times.append(found[1])
+        at = starts(pairs)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array(n_groups), pa.array(hashes),
+             parts(np.concatenate(pairs), at, "<i8"), parts(np.concatenate(times), at)],
+            names=["doc_id", *[f.name for f in SUMMARY]])
+
+
+def summarised(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame:
+    """What ``aligned`` finds, in brief: per row the numbers of tokens and groups, the SHA-256 of the groups written
+    as ``a1,a2|b1;a3|b2,b3`` (empty without tokens), and its links.
 
     A link joins the two tokens that end a group. ``pairs`` holds the distinct linked ids, the first side's in the
-    upper half of 64 bits, and ``times`` (32 bits) how many links each has.
+    upper half of 64 bits, and ``times`` (32 bits) how many links each has. The tokens never leave the task.
     """
-    schema = StructType([alignments.schema["doc_id"], *SUMMARY])
-
-    def run(batches):
-        for batch in light_slices(batches):
-            (a, a_at), (a_groups, _), (b, b_at), (b_groups, _) = (whole(batch.column(f.name)) for f in ALIGNED)
-            b_last = np.diff(np.append(b_groups, 0).astype(np.int64)) != 0
-            b_last[b_at[1:][np.diff(b_at) > 0] - 1] = True
-            n_groups = np.diff(np.append(0, np.cumsum(b_last))[b_at])
-            before = np.cumsum(n_groups) - n_groups
-            a_groups, b_groups = (g + np.repeat(before, np.diff(at)) for g, at in ((a_groups, a_at), (b_groups, b_at)))
-            texts = spelled(a, a_groups, b, b_groups)
-            links = a[np.diff(a_groups, append=-1) != 0].astype(np.int64) << 32 | b[b_last]
-            hashes, pairs, times = [], [], []
-            for doc, (at, n) in enumerate(zip(before, n_groups)):
-                own = texts[a_at[doc] + b_at[doc]:a_at[doc + 1] + b_at[doc + 1]].tobytes().translate(None, b"\0")
-                hashes.append(hashlib.sha256(own[:-1]).hexdigest() if own else "")
-                found = np.unique(links[at:at + n], return_counts=True)
-                pairs.append(found[0])
-                times.append(found[1])
-            at = starts(pairs)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array(n_groups), pa.array(hashes),
-                 parts(np.concatenate(pairs), at, "<i8"), parts(np.concatenate(times), at)], names=schema.names)
-
-    return alignments.mapInArrow(run, schema)
+    ranks_file, model = Path(ranks_path).read_bytes(), Path(pieces_path).read_bytes()
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: summarised_batches(aligned_batches(batches, ranks_file, model)), StructType([docs.schema["doc_id"], *SUMMARY]))
 
 
 def pair_counts(summaries: DataFrame) -> DataFrame:

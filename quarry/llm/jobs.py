@@ -93,7 +93,7 @@ def few_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary align in every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    found = alignment.aligned(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
-                              os.path.join(folder, "piece_bpe_32k.model"))
-    out = alignment.rated(staged(alignment.summarised(found), "alignments"))
+    found = alignment.summarised(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                 os.path.join(folder, "piece_bpe_32k.model"))
+    out = alignment.rated(staged(found, "alignments"))
     return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

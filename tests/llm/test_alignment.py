@@ -60,7 +60,7 @@ def test_alignment_equals_plain_computation(spark, documents, monkeypatch, sent)
     counts = Counter(link for _, links in want for link in links)
     best = {j: max(n for (_, k), n in counts.items() if k == j) for _, j in counts}
     docs = documents(list(enumerate(rows))).repartition(3)
-    summaries = alignment.summarised(alignment.aligned(docs, path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model"))).cache()
+    summaries = alignment.summarised(docs, path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model")).cache()
     got = {r["doc_id"]: r for r in alignment.rated(summaries).collect()}
     assert len(got) == len(rows)
     for i, (groups, links) in enumerate(want):
@@ -71,6 +71,14 @@ def test_alignment_equals_plain_computation(spark, documents, monkeypatch, sent)
             "groups_sha256": hashlib.sha256(spelled.encode()).hexdigest() if groups else ""}
 
 
+def test_tokens_and_their_groups(spark, documents):
+    (row,) = alignment.aligned(documents([(7, "an odd  wordlet")]), path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model")).collect()
+    a, a_groups, b, b_groups = (np.frombuffer(row[c], "<u4").tolist() for c in alignment.ALIGNED)
+    ((groups, _),) = plain(["an odd  wordlet"])
+    assert (a, b) == ([i for x, _ in groups for i in x], [i for _, y in groups for i in y])
+    assert a_groups == [n for n, (x, _) in enumerate(groups) for _ in x] and b_groups == [n for n, (_, y) in enumerate(groups) for _ in y]
+
+
 def test_no_documents(documents):
-    found = alignment.summarised(alignment.aligned(documents([]), path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model")))
+    found = alignment.summarised(documents([]), path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model"))
     assert alignment.rated(found).collect() == []
