@@ -21,7 +21,6 @@ STEP_END_TYPES = ("STEP_SUCCESS", "STEP_FAILURE")
 ATTEMPT_OPEN_TYPES = ("STEP_START", "STEP_RESTARTED")
 ATTEMPT_CLOSE_TYPES = ("STEP_UP_FOR_RETRY", "STEP_SUCCESS", "STEP_FAILURE")
 FAILED_RUN_STATUSES = ("FAILURE", "CANCELED")
-ACTIVE_RUN_STATUSES = ("QUEUED", "STARTED", "CANCELING")
 
 
 def _is(t: str | Sequence[str]) -> Column:
@@ -219,27 +218,25 @@ def run_ids_by_dataset(writes: DataFrame) -> DataFrame:
 
 
 def unfinished_partitions(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Partitions whose latest planned write did not land in that run: FAILED when the planning
-    run failed or was canceled, IN_PROGRESS while it is queued, started or canceling.
+    """Partitions whose latest planned write did not land: FAILED when the planning run failed, IN_PROGRESS when it
+    has not ended or is unknown.
 
-    Two ``max_by`` aggregates per partition and one join to the current runs table.
+    A partition is finished when the run that planned it last also made its latest write, whichever was recorded
+    first. Runs that succeeded or were canceled leave nothing unfinished. Two ``max_by`` aggregates per partition and
+    one join to the current runs table.
     """
-    parts = events.where(F.col("partition").isNotNull())
-    planned = F.max_by(F.struct(F.col("id").alias("id"), F.col("run_id").alias("run_id")),
-                       F.when(_is("ASSET_MATERIALIZATION_PLANNED"), F.col("id")))
-    written = F.max_by(F.struct(F.col("id").alias("id"), F.col("run_id").alias("run_id")),
-                       F.when(_is("ASSET_MATERIALIZATION"), F.col("id")))
-    agg = parts.where(_is(("ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION"))).groupBy(
-        "asset_key", "partition").agg(planned.alias("p"), written.alias("m"))
-    landed = (F.col("m.id").isNotNull() & (F.col("m.run_id") == F.col("p.run_id"))
-              & (F.col("m.id") > F.col("p.id")))
-    open_parts = agg.where(F.col("p.id").isNotNull() & ~F.coalesce(landed, F.lit(False))).select(
+    def latest(kind: str) -> Column:
+        return F.max_by(F.struct("run_id"), F.when(_is(kind), F.col("id")))
+
+    planned, written = "ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION"
+    agg = events.where(F.col("partition").isNotNull() & _is((planned, written))).groupBy("asset_key", "partition").agg(
+        latest(planned).alias("p"), latest(written).alias("m"))
+    open_parts = agg.where(F.col("p").isNotNull() & ~F.coalesce(F.col("m.run_id") == F.col("p.run_id"), F.lit(False))).select(
         "asset_key", "partition", F.col("p.run_id").alias("run_id"))
-    state = runs.select("run_id", F.col("status").alias("_status"))
-    status = (F.when(F.col("_status").isin(list(FAILED_RUN_STATUSES)), "FAILED")
-              .when(F.col("_status").isin(list(ACTIVE_RUN_STATUSES)), "IN_PROGRESS"))
-    out = open_parts.join(state, "run_id", "left").withColumn("status", status)
-    return out.where(F.col("status").isNotNull()).select("asset_key", "partition", "status", "run_id")
+    out = open_parts.join(runs.select("run_id", F.col("status").alias("_status")), "run_id", "left")
+    status = F.when(F.col("_status") == "FAILURE", "FAILED").otherwise("IN_PROGRESS")
+    return out.where(~F.coalesce(F.col("_status").isin("SUCCESS", "CANCELED"), F.lit(False))).select(
+        "asset_key", "partition", status.alias("status"), "run_id")
 
 
 def run_groups(runs: DataFrame) -> DataFrame:

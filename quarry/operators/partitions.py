@@ -3,8 +3,9 @@ partitioned datasets, and ranges of consecutive windows.
 
 Timestamps are naive UTC values. Zones are applied with ``convert_timezone`` on naive values, so
 the results do not depend on the session time zone. A time-partitioned dataset is described by
-``partitions_def`` (``daily`` or ``hourly``), ``partition_start`` (local wall time in ``timezone``)
-and ``timezone``. Daily windows run between local midnights; hourly windows are UTC hours.
+``partitions_def`` (``daily`` or ``hourly``), ``partition_start`` and ``timezone``. Daily windows run between
+local midnights, from the first one at or after ``partition_start``, which is then local wall time; hourly windows
+are UTC hours from the first full one at or after ``partition_start``, then a UTC time.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def calendar(datasets: DataFrame, as_of: datetime, end_offset: int = 0) -> DataF
     start = F.col("partition_start")
     local_as_of = to_local(ntz(as_of), tz)
     daily = datasets.where(F.col("partitions_def") == "daily").select(
-        "asset_key", tz.alias("_tz"), F.to_date(start).alias("_first"),
+        "asset_key", tz.alias("_tz"), F.to_date(start + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")).alias("_first"),
         F.date_add(F.to_date(local_as_of), end_offset - 1).alias("_last"))
     daily = daily.select("asset_key", "_tz", "_first", F.explode(F.when(
         F.col("_last") >= F.col("_first"), F.sequence("_first", "_last"))).alias("_d")).select(
@@ -69,7 +70,7 @@ def calendar(datasets: DataFrame, as_of: datetime, end_offset: int = 0) -> DataF
         to_utc(F.date_add("_d", 1).cast("timestamp_ntz"), F.col("_tz")).alias("window_end"),
         F.datediff("_d", "_first").alias("idx"),
     )
-    first_hour = F.date_trunc("hour", to_utc(start, tz)).cast("timestamp_ntz")
+    first_hour = F.date_trunc("hour", start + F.expr("INTERVAL '0 00:59:59.999999' DAY TO SECOND")).cast("timestamp_ntz")
     last_hour = (F.date_trunc("hour", ntz(as_of)).cast("timestamp_ntz")
                  + F.make_dt_interval(F.lit(0), F.lit(end_offset - 1)))
     hourly = datasets.where(F.col("partitions_def") == "hourly").select(
@@ -134,10 +135,8 @@ def parse_keys(keys: DataFrame, as_of: datetime) -> DataFrame:
     w_end = F.when(is_daily, to_utc(local_start + F.expr("INTERVAL 1 DAY"), tz)).otherwise(
         w_start + F.expr("INTERVAL 1 HOUR"))
     out = keys.withColumns({"window_start": w_start, "window_end": w_end})
-    first_start = F.when(is_daily, to_utc(F.to_date("partition_start").cast("timestamp_ntz"), tz)).otherwise(
-        F.date_trunc("hour", to_utc(F.col("partition_start"), tz)).cast("timestamp_ntz"))
-    valid = (local_start.isNotNull() & (fmt_back == F.col("partition"))
-             & (F.col("window_start") >= first_start) & (F.col("window_end") <= ntz(as_of)))
+    valid = ((fmt_back == F.col("partition")) & (local_start >= F.col("partition_start"))  # both in the zone of the key
+             & (F.col("window_end") <= ntz(as_of)))
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 

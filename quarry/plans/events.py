@@ -100,13 +100,6 @@ def asset_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.run_ids_by_dataset(materializations(spark, tables_dir))
 
 
-def failed_in_progress_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partitions whose latest planned write never landed, as FAILED or IN_PROGRESS."""
-    writes = F.col("event_type").isin("ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION") & F.col(
-        "partition").isNotNull()
-    return history.unfinished_partitions(events_once(spark, tables_dir, where=writes), current_runs(spark, tables_dir))
-
-
 def event_history_filter(spark: SparkSession, tables_dir: str, after_cursor: int | None = None,
                          after_timestamp: datetime = datetime(2024, 2, 1),
                          before_timestamp: datetime = datetime(2024, 3, 1)) -> DataFrame:
@@ -266,20 +259,6 @@ SELECT asset_key, run_id, last_event_id,
 FROM g
 """
 
-FAILED_IN_PROGRESS_PARTITIONS_SQL = f"""
-WITH e AS ({NORMALIZED_EVENTS_SQL}),
-p AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
-      WHERE partition IS NOT NULL AND event_type = 'ASSET_MATERIALIZATION_PLANNED' GROUP BY ALL),
-m AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
-      WHERE partition IS NOT NULL AND event_type = 'ASSET_MATERIALIZATION' GROUP BY ALL),
-r AS (SELECT run_id, arg_max(status, update_timestamp) AS status FROM run_updates GROUP BY run_id),
-u AS (SELECT p.* FROM p LEFT JOIN m USING (asset_key, partition)
-      WHERE NOT coalesce(m.run_id = p.run_id AND m.id > p.id, false))
-SELECT u.asset_key, u.partition,
-       CASE WHEN r.status IN ('FAILURE', 'CANCELED') THEN 'FAILED' ELSE 'IN_PROGRESS' END AS status, u.run_id
-FROM u JOIN r USING (run_id) WHERE r.status IN ('FAILURE', 'CANCELED', 'QUEUED', 'STARTED', 'CANCELING')
-"""
-
 EVENT_HISTORY_FILTER_SQL = f"""
 SELECT id, run_id, asset_key, partition, timestamp FROM ({_VISIBLE_WRITES_SQL})
 WHERE id > (SELECT max(id) FROM event_logs WHERE timestamp < TIMESTAMP '2024-02-10 00:00:00')

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.keys import json_key
 from quarry.operators import history, partitions as P
 from quarry.plans.common import catalog, current_runs, edges, events_once, materializations, read, visible
 from quarry.plans.events import latest_materialization_per_partition
+from quarry.session import cut_lineage
 
 AS_OF = datetime(2024, 4, 1)
 LABEL_ZONE = "Europe/Berlin"
@@ -91,12 +92,18 @@ def complete_through(spark: SparkSession, tables_dir: str, as_of: datetime = AS_
     return datasets.join(first, "asset_key", "left")
 
 
-def _unfinished(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+def unfinished(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """FAILED and IN_PROGRESS partitions by the visible events (up to ``as_of``)."""
     ev = events_once(spark, tables_dir, where=F.col("event_type").isin(
         "ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION") & F.col("partition").isNotNull())
     if as_of is not None:
         ev = ev.where(F.col("timestamp") <= P.ntz(as_of))
-    return history.unfinished_partitions(ev, current_runs(spark, tables_dir))
+    return history.unfinished_partitions(visible(ev, catalog(spark, tables_dir)), current_runs(spark, tables_dir))
+
+
+def failed_in_progress_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions whose latest planned write never landed, as FAILED or IN_PROGRESS."""
+    return unfinished(spark, tables_dir)
 
 
 def partition_status_ranges(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -104,9 +111,9 @@ def partition_status_ranges(spark: SparkSession, tables_dir: str, as_of: datetim
     beats MATERIALIZED."""
     cal = P.calendar(catalog(spark, tables_dir), as_of)
     written = written_keys(spark, tables_dir).withColumn("_w", F.lit(True))
-    unfinished = _unfinished(spark, tables_dir).select(
+    open_parts = unfinished(spark, tables_dir).select(
         "asset_key", F.col("partition").alias("partition_key"), F.col("status").alias("_u"))
-    w = cal.join(written, ["asset_key", "partition_key"], "left").join(unfinished, ["asset_key", "partition_key"], "left")
+    w = cal.join(written, ["asset_key", "partition_key"], "left").join(open_parts, ["asset_key", "partition_key"], "left")
     shown = (F.when(F.col("_u") == "IN_PROGRESS", "MATERIALIZING").when(F.col("_u") == "FAILED", "FAILED")
              .when(F.col("_w"), "MATERIALIZED"))
     statuses = w.withColumn("status", shown).where(F.col("status").isNotNull())
@@ -117,22 +124,24 @@ def asset_partition_status_report(spark: SparkSession, tables_dir: str, as_of: d
     """Per partitioned dataset: expected partitions and how many are materialized, failed, in
     progress or missing at ``as_of``."""
     expected = P.expected_keys(catalog(spark, tables_dir), read(spark, tables_dir, "dynamic_partitions"), as_of)
-    ev = events_once(spark, tables_dir, where=F.col("timestamp") <= P.ntz(as_of))
-    written = ev.where((F.col("event_type") == "ASSET_MATERIALIZATION") & F.col("partition").isNotNull()).select(
+    writes = visible(materializations(spark, tables_dir), catalog(spark, tables_dir)).where(F.col("timestamp") <= P.ntz(as_of))
+    written = writes.where(F.col("partition").isNotNull()).select(
         "asset_key", F.col("partition").alias("partition_key")).distinct().withColumn("_w", F.lit(True))
-    unfinished = history.unfinished_partitions(ev, current_runs(spark, tables_dir)).select(
+    open_parts = unfinished(spark, tables_dir, as_of).select(
         "asset_key", F.col("partition").alias("partition_key"), F.col("status").alias("_u"))
-    keyed = expected.join(unfinished, ["asset_key", "partition_key"], "left").join(
+    keyed = expected.join(open_parts, ["asset_key", "partition_key"], "left").join(
         written, ["asset_key", "partition_key"], "left")
     status = (F.when(F.col("_u").isNotNull(), F.col("_u")).when(F.col("_w"), "MATERIALIZED").otherwise("MISSING"))
     s = keyed.withColumn("_s", status)
-    return s.groupBy("asset_key").agg(
+    datasets = catalog(spark, tables_dir).where(F.col("partitions_def").isNotNull()).select("asset_key")
+    counts = s.groupBy("asset_key").agg(
         F.count(F.lit(1)).alias("n_expected"),
         F.count_if(F.col("_s") == "MATERIALIZED").alias("n_materialized"),
         F.count_if(F.col("_s") == "FAILED").alias("n_failed"),
         F.count_if(F.col("_s") == "IN_PROGRESS").alias("n_in_progress"),
         F.count_if(F.col("_s") == "MISSING").alias("n_missing"),
     )
+    return datasets.join(counts, "asset_key", "left").fillna(0)  # a dataset may expect no partition yet
 
 
 def _edges_with_defs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,32 +159,56 @@ def _edges_with_defs(spark: SparkSession, tables_dir: str) -> DataFrame:
 _OFFSETS = r"time_window\(start_offset=(-?\d+),\s*end_offset=(-?\d+)\)"
 
 
-def time_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Parent windows each child window depends on, for edges between time-partitioned datasets:
-    overlapping windows by default, or the windows ``a..b`` steps away for offset mappings."""
-    e = _edges_with_defs(spark, tables_dir).where(F.col("p_def").isin(TIME_DEFS) & F.col("c_def").isin(TIME_DEFS))
-    cal = P.calendar(catalog(spark, tables_dir), as_of)
-    child = e.join(cal.select(F.col("asset_key").alias("child_key"), F.col("partition_key").alias("child_partition"),
-                              F.col("window_start").alias("c_start"), F.col("window_end").alias("c_end"),
-                              F.col("idx").alias("c_idx")), "child_key")
+LINK = ["parent_key", "child_key", "child_partition", "parent_partition"]
+
+
+def _is_time_edge() -> Column:
+    return F.coalesce(F.col("p_def").isin(TIME_DEFS) & F.col("c_def").isin(TIME_DEFS), F.lit(False))
+
+
+def _maps(mapping: str) -> Column:
+    return F.coalesce(F.col("mapping") == mapping, F.lit(False))
+
+
+def _every_pair(e: DataFrame, keys: DataFrame) -> DataFrame:
+    """All parent keys linked to all child keys; as many rows as the edges demand."""
+    parent = keys.select(F.col("asset_key").alias("parent_key"), F.col("partition_key").alias("parent_partition"))
+    child = keys.select(F.col("asset_key").alias("child_key"), F.col("partition_key").alias("child_partition"))
+    return e.select("parent_key", "child_key").join(parent, "parent_key").join(child, "child_key").select(LINK)
+
+
+def _time_links(e: DataFrame, cal: DataFrame) -> DataFrame:
+    """Links of edges between time-partitioned datasets, but for those that link every key."""
+    child = e.where(~_maps("all")).join(cal.select(
+        F.col("asset_key").alias("child_key"), F.col("partition_key").alias("child_partition"),
+        F.col("window_start").alias("c_start"), F.col("window_end").alias("c_end"), F.col("idx").alias("c_idx")), "child_key")
     parent = cal.select(F.col("asset_key").alias("parent_key"), F.col("partition_key").alias("parent_partition"),
                         F.col("window_start").alias("p_start"), F.col("window_end").alias("p_end"),
                         F.col("idx").alias("p_idx"))
-    is_offset = F.col("mapping").rlike(_OFFSETS)
-    overlap = P.overlapping_windows(child.where(~F.coalesce(is_offset, F.lit(False))), parent)
+    is_offset = F.coalesce(F.col("mapping").rlike(_OFFSETS), F.lit(False))
+    overlap = P.overlapping_windows(child.where(~is_offset & ~_maps("last")), parent)
+    newest = parent.groupBy("parent_key").agg(F.max_by("parent_partition", "p_idx").alias("parent_partition"))
+    latest = child.where(_maps("last")).join(newest, "parent_key")
     # Offset mappings need equal schedules; the parent window k steps away starts k windows later.
     shifted = child.where(is_offset & (F.col("p_def") == F.col("c_def"))
                           & (F.coalesce("p_tz", F.lit("UTC")) == F.coalesce("c_tz", F.lit("UTC"))))
     shifted = shifted.withColumn("_k", F.explode(F.sequence(
         F.regexp_extract("mapping", _OFFSETS, 1).cast("int"), F.regexp_extract("mapping", _OFFSETS, 2).cast("int"))))
+    zone = F.when(F.col("c_def") == "daily", F.coalesce("c_tz", F.lit("UTC"))).otherwise("UTC")
     step = F.when(F.col("c_def") == "daily", F.make_dt_interval(F.col("_k"))).otherwise(
         F.make_dt_interval(F.lit(0), F.col("_k")))
-    target = shifted.withColumn("_local", P.to_local("c_start", F.coalesce("c_tz", F.lit("UTC"))) + step).withColumn(
-        "p_start", P.to_utc("_local", F.coalesce("c_tz", F.lit("UTC")))).select(
+    target = shifted.withColumn("p_start", P.to_utc(P.to_local("c_start", zone) + step, zone)).select(
         "parent_key", "child_key", "child_partition", "p_start")
-    by_offset = target.join(parent.select("parent_key", "p_start", "parent_partition"), ["parent_key", "p_start"]).select(
-        "parent_key", "child_key", "child_partition", "parent_partition")
-    return overlap.unionByName(by_offset).distinct()
+    by_offset = target.join(parent.select("parent_key", "p_start", "parent_partition"), ["parent_key", "p_start"])
+    return overlap.select(LINK).unionByName(latest.select(LINK)).unionByName(by_offset.select(LINK)).distinct()
+
+
+def time_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Parent windows each child window depends on, for edges between time-partitioned datasets: overlapping
+    windows by default, all of them (``all``), the latest (``last``), or the windows ``a..b`` steps away."""
+    e = _edges_with_defs(spark, tables_dir).where(_is_time_edge())
+    cal = P.calendar(catalog(spark, tables_dir), as_of)
+    return _time_links(e, cal).unionByName(_every_pair(e.where(_maps("all")), cal))
 
 
 def _keys_per_dataset(spark: SparkSession, tables_dir: str, as_of: datetime) -> DataFrame:
@@ -186,32 +219,46 @@ def _keys_per_dataset(spark: SparkSession, tables_dir: str, as_of: datetime) ->
     return expected.unionByName(unpartitioned)
 
 
-def _is_multi_edge() -> F.Column:
+def _is_multi_edge() -> Column:
     multi_p, multi_c = F.col("p_def") == "multi:date|region", F.col("c_def") == "multi:date|region"
     other_ok_c = F.col("c_def").isin("daily", "static:region")
     other_ok_p = F.col("p_def").isin("daily", "static:region")
     return F.coalesce((multi_p & other_ok_c) | (multi_c & other_ok_p), F.lit(False))
 
 
+def _links_every_key() -> Column:
+    """An edge with mapping ``all`` or an unpartitioned side."""
+    return _maps("all") | (~_is_multi_edge() & (F.col("p_def").isNull() | F.col("c_def").isNull()))
+
+
+def _key_links(e: DataFrame, keys: DataFrame) -> DataFrame:
+    """Links of edges that match keys, or the greatest parent key (``last``)."""
+    pk = keys.select(F.col("asset_key").alias("parent_key"), F.col("partition_key").alias("parent_partition"))
+    child = e.join(keys.select(F.col("asset_key").alias("child_key"), F.col("partition_key").alias("child_partition")), "child_key")
+    last_parent = pk.groupBy("parent_key").agg(F.max("parent_partition").alias("parent_partition"))
+    same = child.where(~_maps("last")).withColumn("parent_partition", F.col("child_partition"))
+    return child.where(_maps("last")).join(last_parent, "parent_key").select(LINK).unionByName(
+        same.join(pk, ["parent_key", "parent_partition"]).select(LINK))
+
+
 def key_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Links between partition keys under identity, ``all`` and ``last`` mappings, for edges not
     handled by the time or two-dimensional mappings."""
-    e = _edges_with_defs(spark, tables_dir)
-    time_edge = F.coalesce(F.col("p_def").isin(TIME_DEFS) & F.col("c_def").isin(TIME_DEFS), F.lit(False))
-    e = e.where(~time_edge & ~_is_multi_edge())
+    e = _edges_with_defs(spark, tables_dir).where(~_is_time_edge() & ~_is_multi_edge())
     keys = _keys_per_dataset(spark, tables_dir, as_of)
-    pk = keys.select(F.col("asset_key").alias("parent_key"), F.col("partition_key").alias("parent_partition"))
-    ck = keys.select(F.col("asset_key").alias("child_key"), F.col("partition_key").alias("child_partition"))
-    every = (F.coalesce(F.col("mapping") == "all", F.lit(False)) | F.col("p_def").isNull() | F.col("c_def").isNull())
-    is_last = F.coalesce(F.col("mapping") == "last", F.lit(False))
-    all_links = e.where(every).join(pk, "parent_key").join(ck, "child_key")
-    last_parent = pk.groupBy("parent_key").agg(F.max("parent_partition").alias("parent_partition"))
-    last_links = e.where(~every & is_last).join(ck, "child_key").join(last_parent, "parent_key")
-    ident = e.where(~every & ~is_last).join(ck, "child_key").join(
-        pk.withColumnRenamed("parent_partition", "child_partition"), ["parent_key", "child_partition"]).withColumn(
-        "parent_partition", F.col("child_partition"))
-    cols = ["parent_key", "child_key", "child_partition", "parent_partition"]
-    return all_links.select(cols).unionByName(last_links.select(cols)).unionByName(ident.select(cols)).distinct()
+    return _key_links(e.where(~_links_every_key()), keys).unionByName(_every_pair(e.where(_links_every_key()), keys))
+
+
+def partition_graph(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """How partitions depend on each other at ``as_of``: all partition keys (``asset_key``, ``partition_key``), the links
+    between single keys, and the edges (``parent_key``, ``child_key``) of which every parent key has every child key
+    below it. The last are not spelled out, as they would be the product of both sides."""
+    e = cut_lineage(_edges_with_defs(spark, tables_dir))
+    keys = cut_lineage(_keys_per_dataset(spark, tables_dir, as_of))
+    one_by_one = e.where(~_links_every_key() & ~_is_multi_edge())
+    links = _time_links(one_by_one.where(_is_time_edge()), P.calendar(catalog(spark, tables_dir), as_of)).unionByName(
+        _key_links(one_by_one.where(~_is_time_edge()), keys)).unionByName(multi_partition_mapping(spark, tables_dir, as_of).select(LINK))
+    return keys, cut_lineage(links), e.where(_links_every_key() & ~_is_multi_edge()).select("parent_key", "child_key")
 
 
 #: Markets that the regions of a dataset roll up to, and the regions that the summary report needs.
@@ -267,11 +314,11 @@ def multi_partition_mapping(spark: SparkSession, tables_dir: str, as_of: datetim
 
 PARTITION_CALENDAR_SQL = """
 WITH d AS (
-  SELECT asset_key, coalesce(timezone, 'UTC') AS tz, CAST(partition_start AS DATE) AS first_day,
+  SELECT asset_key, coalesce(timezone, 'UTC') AS tz, CAST(partition_start + INTERVAL '23 hours 59 minutes 59.999999 seconds' AS DATE) AS first_day,
          CAST(timezone(coalesce(timezone, 'UTC'), TIMESTAMPTZ '2024-04-01 00:00:00+00') AS DATE) - 1 AS last_day
   FROM asset_keys WHERE partitions_def = 'daily'),
 dd AS (SELECT asset_key, tz, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day FROM d),
-h AS (SELECT asset_key, unnest(generate_series(date_trunc('hour', partition_start),
+h AS (SELECT asset_key, unnest(generate_series(date_trunc('hour', partition_start + INTERVAL '59 minutes 59.999999 seconds'),
                                                TIMESTAMP '2024-03-31 23:00:00', INTERVAL 1 HOUR)) AS hr
       FROM asset_keys WHERE partitions_def = 'hourly')
 SELECT asset_key, strftime(day, '%Y-%m-%d') AS partition_key,
@@ -334,8 +381,8 @@ _CALENDAR_IDX_SQL = f"""
   FROM ({PARTITION_CALENDAR_SQL}) c
 """
 
-_WRITTEN_KEYS_SQL = r"""
-  SELECT DISTINCT e.asset_key, e.partition AS partition_key FROM (
+_WRITTEN_SQL = r"""
+  SELECT DISTINCT e.asset_key, e.partition AS partition_key{columns} FROM (
     SELECT DISTINCT ON (id) id, timestamp, partition,
            CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
                 THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
@@ -347,6 +394,8 @@ _WRITTEN_KEYS_SQL = r"""
     AND (k.wipe_timestamp IS NULL OR e.timestamp IS NULL OR e.timestamp > k.wipe_timestamp)
 """
 
+_WRITTEN_KEYS_SQL = _WRITTEN_SQL.format(columns="")
+
 MISSING_PARTITIONS_SQL = f"""
 WITH exp AS (
   SELECT asset_key, partition_key FROM ({PARTITION_CALENDAR_SQL})
@@ -404,13 +453,10 @@ q AS (SELECT *,
         CAST(timezone('UTC', timezone(tz, ls)) AS TIMESTAMP) AS ws,
         CASE WHEN partitions_def = 'daily' THEN CAST(timezone('UTC', timezone(tz, ls + INTERVAL 1 DAY)) AS TIMESTAMP)
              ELSE CAST(timezone('UTC', timezone(tz, ls)) AS TIMESTAMP) + INTERVAL 1 HOUR END AS we,
-        CASE WHEN partitions_def = 'daily'
-             THEN CAST(timezone('UTC', timezone(tz, CAST(CAST(partition_start AS DATE) AS TIMESTAMP))) AS TIMESTAMP)
-             ELSE date_trunc('hour', CAST(timezone('UTC', timezone(tz, partition_start)) AS TIMESTAMP)) END AS first_start,
         CASE WHEN partitions_def = 'daily' THEN strftime(ls, '%Y-%m-%d') ELSE strftime(ls, '%Y-%m-%d-%H:00') END AS back
       FROM p)
 SELECT asset_key, partition,
-       coalesce(ls IS NOT NULL AND back = partition AND ws >= first_start AND we <= TIMESTAMP '2024-04-01 00:00:00',
+       coalesce(ls IS NOT NULL AND back = partition AND ls >= partition_start AND we <= TIMESTAMP '2024-04-01 00:00:00',
                 false) AS valid,
        ws AS window_start, we AS window_end
 FROM q
@@ -426,7 +472,9 @@ o AS (
   SELECT e.parent_key, e.child_key, cc.partition_key AS child_partition, pc.partition_key AS parent_partition
   FROM e JOIN cal cc ON cc.asset_key = e.child_key JOIN cal pc ON pc.asset_key = e.parent_key
   WHERE coalesce(e.mapping, '') NOT LIKE 'time_window(%'
-    AND pc.window_start < cc.window_end AND pc.window_end > cc.window_start),
+    AND (e.mapping = 'all' OR e.mapping = 'last' AND pc.window_start = (SELECT max(window_start) FROM cal WHERE asset_key = e.parent_key)
+         OR coalesce(e.mapping, '') NOT IN ('all', 'last')
+            AND pc.window_start < cc.window_end AND pc.window_end > cc.window_start)),
 s AS (
   SELECT e.parent_key, e.child_key, cc.partition_key AS child_partition,
          CAST(timezone('UTC', timezone(e.c_tz, CAST(timezone(e.c_tz, timezone('UTC', cc.window_start)) AS TIMESTAMP)
@@ -443,23 +491,29 @@ SELECT DISTINCT * FROM (
 """
 
 _UNFINISHED_SQL = r"""
-  WITH e AS (
+  WITH a AS (
     SELECT DISTINCT ON (id) id, run_id, event_type, partition, timestamp,
            CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
                 THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
                 ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
            END AS asset_key
     FROM event_logs WHERE partition IS NOT NULL {cond}),
+  e AS (SELECT a.* FROM a LEFT JOIN asset_keys k USING (asset_key)
+        WHERE k.wipe_timestamp IS NULL OR a.timestamp IS NULL OR a.timestamp > k.wipe_timestamp),
   p AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
         WHERE event_type = 'ASSET_MATERIALIZATION_PLANNED' GROUP BY ALL),
   m AS (SELECT asset_key, partition, arg_max(run_id, id) AS run_id, max(id) AS id FROM e
         WHERE event_type = 'ASSET_MATERIALIZATION' GROUP BY ALL),
   r AS (SELECT run_id, arg_max(status, update_timestamp) AS status FROM run_updates GROUP BY run_id),
   u AS (SELECT p.* FROM p LEFT JOIN m USING (asset_key, partition)
-        WHERE NOT coalesce(m.run_id = p.run_id AND m.id > p.id, false))
-  SELECT u.asset_key, u.partition AS partition_key,
-         CASE WHEN r.status IN ('FAILURE', 'CANCELED') THEN 'FAILED' ELSE 'IN_PROGRESS' END AS status
-  FROM u JOIN r USING (run_id) WHERE r.status IN ('FAILURE', 'CANCELED', 'QUEUED', 'STARTED', 'CANCELING')
+        WHERE NOT coalesce(m.run_id = p.run_id, false))
+  SELECT u.asset_key, u.partition AS partition_key, u.run_id,
+         CASE WHEN r.status = 'FAILURE' THEN 'FAILED' ELSE 'IN_PROGRESS' END AS status
+  FROM u LEFT JOIN r USING (run_id) WHERE coalesce(r.status, '') NOT IN ('SUCCESS', 'CANCELED')
+"""
+
+FAILED_IN_PROGRESS_PARTITIONS_SQL = f"""
+SELECT asset_key, partition_key AS partition, status, run_id FROM ({_UNFINISHED_SQL.format(cond="")})
 """
 
 PARTITION_STATUS_RANGES_SQL = f"""
@@ -488,15 +542,7 @@ WITH exp AS (
   JOIN dynamic_partitions d ON d.partitions_def_name = split_part(k.partitions_def, ':', 2)
   WHERE k.partitions_def LIKE 'dynamic:%'),
 u AS ({_UNFINISHED_SQL.format(cond="AND timestamp <= TIMESTAMP '2024-04-01 00:00:00'")}),
-w AS (
-  SELECT DISTINCT asset_key, partition AS partition_key FROM (
-    SELECT DISTINCT ON (id) partition,
-           CASE WHEN asset_key LIKE '[%' AND try_cast(asset_key AS VARCHAR[]) IS NOT NULL
-                THEN to_json(CAST(json(asset_key) AS VARCHAR[]))::VARCHAR
-                ELSE to_json(list_filter(regexp_split_to_array(asset_key, '[^A-Za-z0-9_]+'), lambda x: x <> ''))::VARCHAR
-           END AS asset_key
-    FROM event_logs WHERE event_type = 'ASSET_MATERIALIZATION' AND partition IS NOT NULL
-      AND timestamp <= TIMESTAMP '2024-04-01 00:00:00')),
+w AS (SELECT DISTINCT asset_key, partition_key FROM ({_WRITTEN_SQL.format(columns=", timestamp")}) WHERE timestamp <= TIMESTAMP '2024-04-01 00:00:00'),
 s AS (
   SELECT exp.asset_key, CASE WHEN u.status IS NOT NULL THEN u.status WHEN w.asset_key IS NOT NULL THEN 'MATERIALIZED'
                             ELSE 'MISSING' END AS st
