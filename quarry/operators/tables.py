@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.frames import equalities, latest_per_key
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, work_dir
 
 QUERY_PROPERTY = "quarry.query"
 
@@ -115,6 +115,18 @@ def rewrite(spark: SparkSession, table: str, new_contents: DataFrame) -> None:
     staged.write.insertInto(table, overwrite=True)
 
 
+def swap_contents(spark: SparkSession, table: str, new_contents: DataFrame) -> None:
+    """Write ``new_contents`` to a fresh folder, then point the table there in one step of the catalog.
+
+    A stop at any moment leaves the table either as it was or complete. The old files stay where they are, so running
+    readers keep working; removing them later is up to the owner of the storage. Not for partitioned tables.
+    """
+    path = work_dir(spark, table.split(".")[-1])
+    align_to(new_contents, spark.table(table).schema).write.mode("overwrite").parquet(path)
+    spark.sql(f"ALTER TABLE {_q(table)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def delete_where(spark: SparkSession, table: str, condition: Column) -> None:
     """Delete the rows where the condition is true; a null condition deletes nothing."""
     rewrite(spark, table, spark.table(table).where(~F.coalesce(condition, F.lit(False))))
