@@ -7,11 +7,14 @@ Python runs only inside tasks, on Arrow batches (``applyInPandas``, ``mapInPanda
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Protocol
 
 import pandas as pd
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from quarry.operators import quality as q
 from quarry.session import ship_package
@@ -76,3 +79,56 @@ def column_predicate(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Se
     parts = df.select(column).mapInPandas(per_batch, schema)
     n_failed = F.coalesce(F.sum("failed"), F.lit(0))
     return parts.agg(n_failed.alias("n_failed"), (n_failed == 0).alias("success"))
+
+
+class ColumnRule(Protocol):
+    """A caller's rule over whole columns, in parts: no task ever holds a column.
+
+    ``part`` sums up some rows, ``merge`` two such sums in any order, and ``verdict`` judges the sum of all rows. Sums
+    should stay small, for example a total and a count for a mean, or counts by value for a distribution.
+    """
+
+    schema: str
+
+    def part(self, rows: pd.DataFrame) -> object: ...
+
+    def merge(self, one: object, other: object) -> object: ...
+
+    def verdict(self, whole: object) -> pd.DataFrame: ...
+
+
+#: Sums that one task merges at a time.
+MERGED_AT_ONCE = 256
+
+
+def judge_columns(df: DataFrame, rule: ColumnRule, by: str) -> DataFrame:
+    """The verdict of a rule for the rows of each value of ``by``, under that value.
+
+    Every task keeps one sum per value of ``by``. The sums are merged in two steps, so that their number does not burden
+    the last one. A value without rows has no verdict.
+    """
+    ship_package(df.sparkSession)
+    key = df.schema[by]
+    sums = StructType([key, StructField("part", LongType()), StructField("whole", BinaryType())])
+
+    def summed(batches):
+        held = {}
+        for rows in batches:
+            for value, own in rows.groupby(by, dropna=False, sort=False):
+                value = None if pd.isna(value) else value
+                found = rule.part(own)
+                held[value] = rule.merge(held[value], found) if value in held else found
+        part = TaskContext.get().partitionId() // MERGED_AT_ONCE
+        yield pd.DataFrame([(value, part, cloudpickle.dumps(x)) for value, x in held.items()], columns=sums.names)
+
+    def merged(rows):
+        whole = reduce(rule.merge, map(cloudpickle.loads, rows["whole"]))
+        return pd.DataFrame([(rows[by].iloc[0], rows["part"].iloc[0], cloudpickle.dumps(whole))], columns=sums.names)
+
+    def judged(rows):
+        out = rule.verdict(reduce(rule.merge, map(cloudpickle.loads, rows["whole"])))
+        out.insert(0, by, rows[by].iloc[0])
+        return out
+
+    few = df.mapInPandas(summed, sums).groupBy(by, "part").applyInPandas(merged, sums)
+    return few.groupBy(by).applyInPandas(judged, f"`{by}` {key.dataType.simpleString()}, {rule.schema}")

@@ -69,6 +69,8 @@ def alert_changes(rows: DataFrame, key: str, times: Sequence[str], rules: Rules,
         waits = [when[0] - now for name, when in due.items() if name not in holds]
         if waits:
             state.setTimeoutDuration(max(int(min(waits) * 1000) + 1, 1))
+        if not changes:
+            return
         found = pd.DataFrame(changes, columns=["alert", "alerted_at", "resolved_at", "withdrawn"])
         for column in ("alerted_at", "resolved_at"):
             found[column] = pd.to_datetime(found[column].astype("float64").mul(1e6).round(), unit="us")

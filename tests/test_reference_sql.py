@@ -4,10 +4,10 @@ import inspect
 
 import pytest
 
-from quarry.plans import census, events, frames, lineage, maintenance, partitions, quality, retention, runs
+from quarry.plans import census, drift, events, frames, lineage, maintenance, partitions, quality, retention, runs
 from tests.oracle import assert_same
 
-MODULES = [census, events, frames, lineage, maintenance, partitions, quality, retention, runs]
+MODULES = [census, drift, events, frames, lineage, maintenance, partitions, quality, retention, runs]
 
 
 def _cases():
