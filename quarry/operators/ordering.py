@@ -15,14 +15,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.session import cut_lineage, ship_package
 
-_PID = "_quarry_pid"
+#: Column with the number of the range that a row was dealt to.
+PARTITION = "_quarry_pid"
 
 
-def _range_sorted(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
+def range_sorted(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``order``, sorted, with the number of each row's range."""
     # Without a number, the session's shuffle partitions apply, which are set to suit the data.
     ranged = df.repartitionByRange(*([num_partitions] if num_partitions else []), *order).sortWithinPartitions(*order)
     # Materialise once so partition ids and their contents are fixed for both passes below.
-    return cut_lineage(ranged.withColumn(_PID, F.spark_partition_id()))
+    return cut_lineage(ranged.withColumn(PARTITION, F.spark_partition_id()))
 
 
 def _offsets(counts: list[tuple[int, int]]) -> Column:
@@ -33,7 +35,7 @@ def _offsets(counts: list[tuple[int, int]]) -> Column:
     for pid in range(size):
         offsets.append(running)
         running += totals.get(pid, 0)
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
+    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(PARTITION) + 1)
 
 
 def with_row_index(
@@ -45,10 +47,10 @@ def with_row_index(
     """Add a dense zero-based position in ``order``; the result does not depend on partitioning
     as long as rows equal in ``order`` are interchangeable."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = _range_sorted(df, order_cols, num_partitions)
-    counts = [(r[0], r[1]) for r in ranged.groupBy(_PID).count().collect()]
-    local = F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return ranged.withColumn(name, _offsets(counts) + local).drop(_PID)
+    ranged = range_sorted(df, order_cols, num_partitions)
+    counts = [(r[0], r[1]) for r in ranged.groupBy(PARTITION).count().collect()]
+    local = F.monotonically_increasing_id() - F.shiftleft(F.col(PARTITION).cast("long"), 33)
+    return ranged.withColumn(name, _offsets(counts) + local).drop(PARTITION)
 
 
 def with_prefix_sum(
@@ -63,8 +65,8 @@ def with_prefix_sum(
     Used to turn per-value counts into ranks over the whole table.
     """
     ship_package(df.sparkSession)
-    ranged = _range_sorted(df, [F.col(order)], num_partitions)
-    totals = [(r[0], int(r[1] or 0)) for r in ranged.groupBy(_PID).agg(F.sum(amount)).collect()]
+    ranged = range_sorted(df, [F.col(order)], num_partitions)
+    totals = [(r[0], int(r[1] or 0)) for r in ranged.groupBy(PARTITION).agg(F.sum(amount)).collect()]
     schema = StructType(ranged.schema.fields + [StructField(name, LongType())])
 
     def local_sums(batches):
@@ -73,7 +75,7 @@ def with_prefix_sum(
         for pdf in batches:
             if pdf.empty:
                 continue
-            pid = int(pdf[_PID].iloc[0])
+            pid = int(pdf[PARTITION].iloc[0])
             if pid != current:
                 current, running = pid, 0
             vals = pdf[amount].fillna(0).astype("int64")
@@ -82,4 +84,4 @@ def with_prefix_sum(
             yield pdf.assign(**{name: before})
 
     with_local = ranged.mapInPandas(local_sums, schema)
-    return with_local.withColumn(name, F.col(name) + _offsets(totals)).drop(_PID)
+    return with_local.withColumn(name, F.col(name) + _offsets(totals)).drop(PARTITION)
