@@ -190,21 +190,42 @@ def full_refresh_overwrite(spark: SparkSession, target: str, source: DataFrame)
     rewrite(spark, target, source)
 
 
+#: Partition column of tables that are changed by key, and the property that keeps how many parts there are.
+KEY_PART, PARTS_PROPERTY = "key_part", "quarry.key_parts"
+
+
+def create_keyed_table(spark: SparkSession, table: str, like: DataFrame, parts: int) -> None:
+    """Create a table with the columns of ``like`` in ``parts`` parts by the hash of a key, if it does not exist."""
+    if not table_exists(spark, table):
+        create_table_like(spark, table, like.withColumn(KEY_PART, F.lit(0)), [KEY_PART])
+        spark.sql(f"ALTER TABLE {_q(table)} SET TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
+
+
+def by_key_part(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """``rows`` with the part of ``table`` that each belongs to, and the parts that occur."""
+    parts = int(spark.sql(f"SHOW TBLPROPERTIES {_q(table)} ('{PARTS_PROPERTY}')").first()["value"])
+    dealt = cut_lineage(rows.withColumn(KEY_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")))
+    return dealt, sorted(r[0] for r in dealt.select(KEY_PART).distinct().collect())
+
+
 def upsert_latest(spark: SparkSession, current: str, history: str, batch: DataFrame,
-                  keys: Sequence[str], order: str) -> None:
+                  keys: Sequence[str], order: str, parts: int = 64) -> None:
     """Merge a change batch into a current table (newest row per key by ``order``) and append its
-    rows not yet in the history table. Replaying batches, in any split or order, is idempotent."""
-    create_table_like(spark, current, batch)
-    create_table_like(spark, history, batch)
-    cols = batch.columns
-    new, old = batch.distinct().alias("new"), spark.table(history).alias("old")
+    rows not yet in the history table. Replaying batches, in any split or order, is idempotent.
+
+    Both tables are split into ``parts`` by the hash of the key. Only the parts that hold keys of the batch are read
+    and replaced, so a small batch leaves most of a large table alone.
+    """
+    for table in (current, history):
+        create_keyed_table(spark, table, batch, parts)
+    rows, touched = by_key_part(spark, current, batch.distinct(), keys)
+    new, old = rows.alias("new"), spark.table(history).where(F.col(KEY_PART).isin(touched)).alias("old")
     same = F.lit(True)
-    for c in cols:
+    for c in rows.columns:
         same = same & F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`"))  # a null equals a null
-    fresh = cut_lineage(new.join(old, same, "left_anti"))
-    fresh.write.insertInto(history)
-    merged = latest_per_key(spark.table(current).unionByName(batch), list(keys), order)
-    rewrite(spark, current, merged)
+    insert_rows(spark, history, cut_lineage(new.join(old, same, "left_anti")))
+    stored = spark.table(current).where(F.col(KEY_PART).isin(touched))
+    replace_slices(spark, current, latest_per_key(stored.unionByName(rows), [*keys, KEY_PART], order), KEY_PART, touched)
 
 
 def scd2_versions(changes: DataFrame, key: str, order: str, tracked: Sequence[str]) -> DataFrame:
@@ -222,21 +243,21 @@ def scd2_versions(changes: DataFrame, key: str, order: str, tracked: Sequence[st
         "is_current", F.col("valid_to").isNull())
 
 
-def scd2_apply(spark: SparkSession, table: str, changes: DataFrame, key: str, order: str, tracked: Sequence[str]) -> None:
-    """Apply a later batch of changes to a stored snapshot table: a key whose tracked values changed
-    has its open version closed and a new one inserted. Changes not newer than the open version are
-    replays and change nothing."""
+def scd2_apply(spark: SparkSession, table: str, changes: DataFrame, key: str, order: str, tracked: Sequence[str],
+               parts: int = 64) -> None:
+    """Apply a batch of changes to a stored snapshot table: a key whose tracked values changed has its version closed and
+    a new one inserted. A change that comes late splits the version that it falls into; one seen before changes nothing.
+
+    The table is split into ``parts`` by the hash of the key, and only parts with keys of the batch are replaced.
+    """
     changes = changes.select(key, order, *tracked)
-    if not spark.catalog.tableExists(table):
-        scd2_versions(changes, key, order, tracked).write.saveAsTable(table)
-        return
-    stored = spark.table(table)
-    open_ = stored.where("is_current")
-    since = open_.select(key, F.col("valid_from").alias("_since"))
-    newer = changes.join(since, key, "left").where(F.col("_since").isNull() | (F.col(order) > F.col("_since"))).drop("_since")
-    base = open_.select(key, F.col("valid_from").alias(order), *tracked)
-    rewrite(spark, table, stored.where(~F.col("is_current")).unionByName(
-        scd2_versions(base.unionByName(newer), key, order, tracked)))
+    create_keyed_table(spark, table, scd2_versions(changes, key, order, tracked), parts)
+    rows, touched = by_key_part(spark, table, changes, [key])
+    stored = spark.table(table).where(F.col(KEY_PART).isin(touched))
+    keys = rows.select(key).distinct()
+    known = stored.join(keys, key, "left_semi").select(key, F.col("valid_from").alias(order), *tracked, KEY_PART)
+    versions = scd2_versions(known.unionByName(rows), key, order, [*tracked, KEY_PART])  # the part of a key never changes
+    replace_slices(spark, table, stored.join(keys, key, "left_anti").unionByName(versions), KEY_PART, touched)
 
 
 def data_test(spark: SparkSession, query: str) -> tuple[DataFrame, bool]:

@@ -133,8 +133,8 @@ def run_table_upsert(spark: SparkSession, tables_dir: str, n_batches: int = 3) -
     parts = feed.withColumn("_b", F.pmod(F.xxhash64("run_id", "update_timestamp"), F.lit(n_batches)))
     batches = [parts.where(F.col("_b") == i).drop("_b") for i in reversed(range(n_batches))]
     for b in batches + batches[-1:]:
-        T.upsert_latest(spark, current, hist, b, ["run_id"], "update_timestamp")
-    return spark.table(current)
+        T.upsert_latest(spark, current, hist, b, ["run_id"], "update_timestamp", parts=8)
+    return spark.table(current).drop(T.KEY_PART)
 
 
 #: When the second snapshot of the runs is taken.
@@ -148,7 +148,7 @@ def run_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{scratch_schema(spark, 'scd2')}.run_snapshots"
     updated, taken = F.col("update_timestamp"), F.lit(SNAPSHOT_AT).cast("timestamp_ntz")
     for part in (updated.isNull() | (updated < taken), updated >= taken):
-        T.scd2_apply(spark, table, feed.where(part), "run_id", "update_timestamp", ["status", "start_time", "end_time"])
+        T.scd2_apply(spark, table, feed.where(part), "run_id", "update_timestamp", ["status", "start_time", "end_time"], parts=8)
     return spark.table(table).select("run_id", "status", "start_time", "end_time", "valid_from", "valid_to", "is_current")
 
 

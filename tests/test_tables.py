@@ -83,8 +83,8 @@ def test_replayed_upsert_adds_no_history(spark, schema):
     rows = spark.createDataFrame([(1, 10, None), (1, 20, "b"), (2, 10, None), (2, 10, None)], "k long, t long, v string")
     for _ in range(2):
         T.upsert_latest(spark, f"{schema}.cur", f"{schema}.hist", rows, ["k"], "t")
-    assert sorted(map(tuple, spark.table(f"{schema}.hist").collect()), key=str) == [(1, 10, None), (1, 20, "b"), (2, 10, None)]
-    assert {tuple(r) for r in spark.table(f"{schema}.cur").collect()} == {(1, 20, "b"), (2, 10, None)}
+    assert sorted(map(tuple, spark.table(f"{schema}.hist").drop(T.KEY_PART).collect()), key=str) == [(1, 10, None), (1, 20, "b"), (2, 10, None)]
+    assert {tuple(r) for r in spark.table(f"{schema}.cur").drop(T.KEY_PART).collect()} == {(1, 20, "b"), (2, 10, None)}
 
 
 def test_snapshot_closes_the_stored_version(spark, schema):
@@ -104,3 +104,24 @@ def test_warehouse_append_goes_by_name(spark, schema):
     sinks.warehouse_append(spark, spark.createDataFrame([("a", "b")], "x string, y string"), table)
     sinks.warehouse_append(spark, spark.createDataFrame([("d", "c")], "y string, x string"), table)
     assert {tuple(r) for r in sinks.read_warehouse(spark, table).select("x", "y").collect()} == {("a", "b"), ("c", "d")}
+
+
+def test_upserts_and_snapshots_replace_only_parts_with_changed_keys(spark, schema):
+    feed = lambda *rows: spark.createDataFrame(list(rows), "k long, t long, v string")
+    written = lambda table: {r["part"]: r["file"] for r in spark.table(table).selectExpr(f"{T.KEY_PART} AS part", "input_file_name() AS file").collect()}
+    first = feed(*[(k, 1, "a") for k in range(40)])
+    T.upsert_latest(spark, f"{schema}.cur", f"{schema}.hist", first, ["k"], "t", parts=16)
+    T.scd2_apply(spark, f"{schema}.snap", first, "k", "t", ["v"], parts=16)
+    for table, apply in ((f"{schema}.cur", lambda b: T.upsert_latest(spark, f"{schema}.cur", f"{schema}.hist", b, ["k"], "t")),
+                         (f"{schema}.snap", lambda b: T.scd2_apply(spark, f"{schema}.snap", b, "k", "t", ["v"]))):
+        before = written(table)
+        apply(feed((7, 9, "b")))
+        after = written(table)
+        assert len(before) > 5 and sum(after[p] != before[p] for p in before) == 1
+
+
+def test_a_late_change_splits_a_version(spark, schema):
+    feed = lambda *rows: spark.createDataFrame(list(rows), "k long, t long, v string")
+    for batch in (feed((1, 1, "a"), (1, 9, "c")), feed((1, 5, "b")), feed((1, 5, "b"), (1, 6, "b"))):
+        T.scd2_apply(spark, f"{schema}.snap", batch, "k", "t", ["v"], parts=2)
+    assert {(r["v"], r["valid_from"], r["valid_to"]) for r in spark.table(f"{schema}.snap").collect()} == {("a", 1, 5), ("b", 5, 9), ("c", 9, None)}
