@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pickle
-import re
 import string
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -17,7 +17,7 @@ GRAM = 3
 BITS = 12
 UNKNOWN = "und"
 MARKS = (string.punctuation + string.digits).encode()
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 #: About so many texts of all languages together train the centroids.
 SAMPLE_ROWS = 4000

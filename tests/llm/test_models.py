@@ -156,3 +156,8 @@ def test_neighbours(spark, monkeypatch, block):
     few = table.where("id in (3, 700, 900, 5000)")
     assert neighbours.nearest(few, few).count() == 6
     assert neighbours.nearest(table.where("id < 0"), table.where("id < 0")).count() == 0
+
+
+def test_signs_and_numbers_have_no_language():
+    assert not any(language.LETTER.search(t) for t in ["½ ²", "12 _ -", "٣", "→", " \n"])
+    assert all(language.LETTER.search(t) for t in ["a", "é", "語", "1b"])
