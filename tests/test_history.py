@@ -56,3 +56,18 @@ def test_rollups(spark, sf001):
     assert all(set(r["written"]) <= set(r["needed"]) and r["ready"] == (r["written"] == r["needed"]) for r in out)
     with pytest.raises(ValueError, match="mars"):
         partitions.rollup_readiness(spark, sf001, {"mars": ["east"]})
+
+
+def test_unfinished_partitions(spark):
+    """Plans (P) and writes (M) of made-up runs; the run's last state decides unless it made the latest write."""
+    planned, written = "ASSET_MATERIALIZATION_PLANNED", "ASSET_MATERIALIZATION"
+    cases = {"landed": [(planned, "ok"), (written, "ok")], "first": [(written, "failed"), (planned, "failed")],
+             "failed": [(written, "ok"), (planned, "failed")], "other": [(planned, "failed"), (written, "ok")],
+             "canceled": [(planned, "canceled")], "done": [(planned, "ok")], "open": [(planned, "open")], "unknown": [(planned, "gone")],
+             "again": [(planned, "failed"), (planned, "open")], "only": [(written, "ok")]}
+    rows = [(i, run, kind, "a", part) for i, (part, kind, run) in enumerate((p, k, r) for p, evs in cases.items() for k, r in evs)]
+    events = spark.createDataFrame(rows, "id long, run_id string, event_type string, asset_key string, partition string")
+    runs = spark.createDataFrame([("ok", "SUCCESS"), ("failed", "FAILURE"), ("canceled", "CANCELED"), ("open", "STARTED")], "run_id string, status string")
+    got = {r["partition"]: (r["status"], r["run_id"]) for r in history.unfinished_partitions(events, runs).collect()}
+    assert got == {"failed": ("FAILED", "failed"), "other": ("FAILED", "failed"), "open": ("IN_PROGRESS", "open"),
+                   "unknown": ("IN_PROGRESS", "gone"), "again": ("IN_PROGRESS", "open")}

@@ -116,11 +116,17 @@ def test_rare_schedules_keep_every_event(spark, cron, starts):
     assert all(r["window_end"] > r["ts"] for r in rows)
 
 
-def test_hourly_keys_are_utc_in_any_zone(spark):
-    ds = spark.createDataFrame([("x", "hourly", datetime(2024, 1, 5, 9), "Europe/Berlin")],
-                               "asset_key string, partitions_def string, partition_start timestamp_ntz, timezone string")
-    cal = P.calendar(ds, datetime(2024, 1, 5, 11)).orderBy("idx").collect()
-    assert [(r["partition_key"], r["window_start"]) for r in cal][0] == ("2024-01-05-08:00", datetime(2024, 1, 5, 8))
-    keys = ds.withColumn("partition", F.lit("2024-01-05-10:00"))
-    got = P.parse_keys(keys, datetime(2024, 1, 5, 11)).first()
-    assert got["valid"] and got["window_start"] == datetime(2024, 1, 5, 10)
+def test_first_window_starts_at_or_after_the_partition_start(spark):
+    """Daily starts are local wall time, hourly ones UTC, whatever the zone."""
+    rows = [("midnight", "daily", datetime(2024, 1, 3), "America/Sao_Paulo"), ("later", "daily", datetime(2024, 1, 3, 0, 0, 1), "Europe/Berlin"),
+            ("hour", "hourly", datetime(2024, 1, 5, 9), "Europe/Berlin"), ("minute", "hourly", datetime(2024, 1, 5, 9, 1), None), ("none", "daily", None, None)]
+    ds = spark.createDataFrame(rows, "asset_key string, partitions_def string, partition_start timestamp_ntz, timezone string")
+    as_of = datetime(2024, 1, 5, 12)
+    first = {r["asset_key"]: (r["partition_key"], r["window_start"]) for r in P.calendar(ds, as_of).where("idx = 0").collect()}
+    assert first == {"midnight": ("2024-01-03", datetime(2024, 1, 3, 3)), "later": ("2024-01-04", datetime(2024, 1, 3, 23)),
+                     "hour": ("2024-01-05-09:00", datetime(2024, 1, 5, 9)), "minute": ("2024-01-05-10:00", datetime(2024, 1, 5, 10))}
+    keys = [("midnight", "2024-01-03", True), ("midnight", "2024-01-02", False), ("later", "2024-01-03", False), ("hour", "2024-01-05-09:00", True),
+            ("minute", "2024-01-05-09:00", False), ("minute", "2024-01-05-10:00", True), ("none", "2024-01-03", False)]
+    asked = spark.createDataFrame(keys, "asset_key string, partition string, want boolean").join(ds, "asset_key")
+    assert all(r["valid"] == r["want"] for r in P.parse_keys(asked, as_of).collect())
+
