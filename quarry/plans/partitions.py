@@ -471,8 +471,9 @@ cal AS ({PARTITION_CALENDAR_SQL}),
 o AS (
   SELECT e.parent_key, e.child_key, cc.partition_key AS child_partition, pc.partition_key AS parent_partition
   FROM e JOIN cal cc ON cc.asset_key = e.child_key JOIN cal pc ON pc.asset_key = e.parent_key
+       JOIN (SELECT asset_key, max(window_start) AS newest FROM cal GROUP BY asset_key) n ON n.asset_key = e.parent_key
   WHERE coalesce(e.mapping, '') NOT LIKE 'time_window(%'
-    AND (e.mapping = 'all' OR e.mapping = 'last' AND pc.window_start = (SELECT max(window_start) FROM cal WHERE asset_key = e.parent_key)
+    AND (e.mapping = 'all' OR e.mapping = 'last' AND pc.window_start = n.newest
          OR coalesce(e.mapping, '') NOT IN ('all', 'last')
             AND pc.window_start < cc.window_end AND pc.window_end > cc.window_start)),
 s AS (

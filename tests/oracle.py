@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -55,10 +56,20 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _plainly_equal(got: pd.DataFrame, want: pd.DataFrame) -> bool:
+    """The same rows to the last bit; others may still be equal within rounding."""
+    try:
+        return Counter(got.itertuples(index=False, name=None)) == Counter(want.itertuples(index=False, name=None))
+    except TypeError:  # rows with lists
+        return False
+
+
 def assert_same(spark_df, sql: str, tables_dir: str) -> None:
     got = spark_df.toPandas()
     want = duckdb_frame(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    if _plainly_equal(got, want):
+        return
     g, w = _rows(got, list(got.columns)), _rows(want, list(got.columns))
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
