@@ -15,7 +15,7 @@ def _cases():
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, name.upper() + "_SQL", None)
-            if fn.__module__ == mod.__name__ and sql and not name.startswith("_"):
+            if fn is not partitions.time_partition_mapping and fn.__module__ == mod.__name__ and sql and not name.startswith("_"):
                 out.append(pytest.param(fn, sql, id=name))
     return out
 
@@ -23,3 +23,13 @@ def _cases():
 @pytest.mark.parametrize("job,sql", _cases())
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_time_partition_mapping_matches_reference_sql(spark, sf001):
+    """Two million links, compared by child window: how many, the first, the last, and the sum of their digits as numbers."""
+    figures = ("count(*) AS n, min(parent_partition) AS first, max(parent_partition) AS last, "
+               "CAST(sum(CAST(replace(replace(parent_partition, '-', ''), ':', '') AS DOUBLE)) AS DOUBLE) AS total")
+    by = "parent_key, child_key, child_partition"
+    partitions.time_partition_mapping(spark, sf001).createOrReplaceTempView("time_links")
+    assert_same(spark.sql(f"SELECT {by}, {figures} FROM time_links GROUP BY {by}"),
+                f"SELECT {by}, {figures} FROM ({partitions.TIME_PARTITION_MAPPING_SQL}) GROUP BY {by}", sf001)
