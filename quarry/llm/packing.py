@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from quarry.llm.common import staged
-from quarry.llm.grams import slices
+from quarry.llm.grams import light_slices, slices
 from quarry.llm.vocabulary import text_ids
 from quarry.session import ship_package
 
@@ -22,6 +22,9 @@ from quarry.session import ship_package
 #: same telling terms.
 SHARD_ROWS = 1024
 
+#: Terms of more than one in so many documents of a shard are scored as a matrix, so many terms at a time.
+COMMON, BLOCK = 16, 1024
+
 #: Usual BM25 constants: saturation of repeated terms, and weight of the document's length.
 K1, B = 1.2, 0.75
 
@@ -39,9 +42,22 @@ class Corpus(NamedTuple):
     mean: float
 
 
+def terms_of(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and number of occurrences, in this order, for ``docs`` given as token ids."""
+    ids = np.concatenate(docs)
+    bits = int(ids.max(initial=0)).bit_length()
+    kind = np.uint32 if len(docs) << bits < 1 << 32 else np.uint64
+    keys = np.repeat(np.arange(len(docs), dtype=kind) << kind(bits), [len(d) for d in docs])
+    keys |= ids
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    found = keys[first].astype(np.int64)
+    return found >> bits, found & (1 << bits) - 1, np.diff(first, append=len(keys))
+
+
 def document_counts(docs: list[np.ndarray], vocabulary: int = 0) -> np.ndarray:
     """How many of ``docs``, given as token ids, hold each term."""
-    return np.bincount(np.concatenate([np.unique(ids) for ids in docs]), minlength=vocabulary)
+    return np.bincount(terms_of(docs)[1], minlength=vocabulary)
 
 
 def postings(docs: list[np.ndarray], corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,52 +65,73 @@ def postings(docs: list[np.ndarray], corpus: Corpus) -> tuple[np.ndarray, np.nda
 
     A term of one document finds nothing, one of half the documents tells nothing.
     """
-    found = [np.unique(ids, return_counts=True) for ids in docs]
-    doc = np.repeat(np.arange(len(docs)), [len(terms) for terms, _ in found])
-    term = np.concatenate([t for t, _ in found])
-    tf = np.concatenate([n for _, n in found]).astype(np.float64)
+    doc, term, tf = terms_of(docs)
     size = np.array([len(ids) for ids in docs], dtype=np.float64)
     df = corpus.df[term]
     telling = (df > 1) & (2 * df < corpus.size)
     doc, term, tf, df = doc[telling], term[telling], tf[telling], df[telling]
     idf = np.log((corpus.size - df + 0.5) / (df + 0.5))
-    return doc, term.astype(np.int64), idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / corpus.mean))
+    return doc, term, idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / corpus.mean))
+
+
+def weightiest(doc: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Where the greatest weight of each document stands, the first of equal ones; ``doc`` is in order."""
+    starts = np.flatnonzero(np.diff(doc, prepend=-1))
+    if not len(starts):
+        return starts
+    greatest = np.repeat(np.maximum.reduceat(weight, starts), np.diff(starts, append=len(doc)))
+    at = np.flatnonzero(weight == greatest)
+    return at[np.diff(doc[at], prepend=-1) > 0]
 
 
 def top_terms(doc: np.ndarray, term: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
     """The two weightiest terms of each of ``size`` documents as one number; 0 stands for none."""
-    order = np.lexsort((-weight, doc))
-    doc, term = doc[order], term[order]
-    place = np.arange(len(doc)) - np.searchsorted(doc, doc)
     out = np.zeros(size, dtype=np.int64)
-    for at, shift in ((0, 32), (1, 0)):
-        out[doc[place == at]] |= term[place == at] + 1 << shift
+    for shift in (32, 0):
+        at = weightiest(doc, weight)
+        out[doc[at]] |= term[at] + 1 << shift
+        doc, term, weight = (np.delete(x, at) for x in (doc, term, weight))
     return out
 
 
 class Shard:
-    """A BM25 inverted index over some documents, given as token ids, of a ``corpus`` (default: just these)."""
+    """A BM25 inverted index over some documents, given as token ids, of a ``corpus`` (default: just these).
+
+    ``common`` holds what the terms of many documents add to the score of each pair, from products of
+    matrices; the lists of the other terms are short and are read for each seed.
+    """
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None):
         corpus = corpus or Corpus(document_counts(docs), len(docs), float(np.mean([len(ids) for ids in docs])))
         doc, term, weight = postings(docs, corpus)
-        shared = np.bincount(term)[term] > 1 if len(term) else np.zeros(0, dtype=bool)
-        doc, weight = doc[shared], weight[shared]
-        terms, self.term = np.unique(term[shared], return_inverse=True)
-        self.of_doc = np.searchsorted(doc, np.arange(len(docs) + 1))
+        self.size = len(docs)
+        held = np.bincount(term, minlength=1)
+        self.common = np.zeros((self.size, self.size), dtype=np.float32)
+        often = np.flatnonzero(held > max(1, self.size // COMMON))
+        place = np.full(len(held), -1)
+        place[often] = np.arange(len(often))
+        column = place[term]
+        for start in range(0, len(often), BLOCK):
+            here = (column >= start) & (column < start + BLOCK)
+            weights = np.zeros((self.size, min(BLOCK, len(often) - start)), dtype=np.float32)
+            weights[doc[here], column[here] - start] = weight[here]
+            self.common += (weights > 0).astype(np.float32) @ weights.T
+        rare = (column < 0) & (held[term] > 1)
+        doc, weight = doc[rare], weight[rare]
+        terms, self.term = np.unique(term[rare], return_inverse=True)
+        self.of_doc = np.searchsorted(doc, np.arange(self.size + 1))
         by_term = np.argsort(self.term, kind="stable")
         self.doc, self.weight = doc[by_term], weight[by_term]
         self.of_term = np.searchsorted(self.term[by_term], np.arange(len(terms) + 1))
-        self.size = len(docs)
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 of every document for the terms of ``seed``."""
         terms = self.term[self.of_doc[seed]:self.of_doc[seed + 1]]
         first, n = self.of_term[terms], self.of_term[terms + 1] - self.of_term[terms]
         if not len(n):
-            return np.zeros(self.size)
+            return self.common[seed]
         at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        return np.bincount(self.doc[at], self.weight[at], self.size)
+        return self.common[seed] + np.bincount(self.doc[at], self.weight[at], self.size)
 
 
 def filled(lengths: list[int], index: Shard, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -139,12 +176,23 @@ def filled(lengths: list[int], index: Shard, window: int) -> Iterator[tuple[int,
                 room = 1 << (offset.bit_length() - 1) if offset else 0
 
 
+def id_type(vocabulary: int) -> str:
+    """The shortest type for the ids of a vocabulary; staged and shuffled ids take half the room if 16 bits do."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
+def unpacked(batch: pa.RecordBatch, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_buffer(), dtype=kind) for ids in batch.column("ids")]
+
+
 def corpus_of(tokens: DataFrame, vocabulary: int) -> Corpus:
     """Counts over all documents (``ids``); they have one number for each term of the vocabulary."""
+    kind = id_type(vocabulary)
+
     def run(batches):
         df = np.zeros(vocabulary, dtype=np.int64)
-        for batch in slices(batches):
-            df += document_counts(unpacked(batch), vocabulary)
+        for batch in light_slices(batches):
+            df += document_counts(unpacked(batch, kind), vocabulary)
         term = np.flatnonzero(df)
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(df[term])], names=["term", "df"])
 
@@ -152,32 +200,31 @@ def corpus_of(tokens: DataFrame, vocabulary: int) -> Corpus:
     counts = tokens.select("ids").mapInArrow(run, schema).groupBy("term").agg(F.sum("df").alias("df")).toArrow()
     df = np.zeros(vocabulary, dtype=np.int64)
     df[counts["term"].to_numpy()] = counts["df"].to_numpy()
-    size, mean = tokens.agg(F.count("ids"), F.avg(F.octet_length("ids") / 4)).first()
+    size, mean = tokens.agg(F.count("ids"), F.avg(F.octet_length("ids") / np.dtype(kind).itemsize)).first()
     return Corpus(df, size, mean or 1.0)
 
 
-def unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(ids.as_buffer(), dtype="<u4") for ids in batch.column("ids")]
-
-
 def by_content(tokens: DataFrame, corpus: Corpus) -> DataFrame:
     """``tokens`` in an order that brings documents with the same telling terms together.
 
     The first terms are ones that enough documents for a shard have; rarer ones order the documents
-    that agree in these, however many they are.
+    that agree in these, however many they are. The terms are staged, since sorting by ranges reads its
+    input twice.
     """
+    kind = id_type(len(corpus.df))
     schema = StructType([*tokens.schema, StructField("topic", LongType()), StructField("detail", LongType())])
 
     def run(batches):
-        for batch in slices(batches):
-            doc, term, weight = postings(unpacked(batch), corpus)
+        for batch in light_slices(batches):
+            doc, term, weight = postings(unpacked(batch, kind), corpus)
             often = corpus.df[term] >= SHARD_ROWS
             topic = top_terms(doc[often], term[often], weight[often], batch.num_rows)
             detail = top_terms(doc, term, weight, batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topic), pa.array(detail)], names=schema.names)
 
     order = ["topic", "detail", "doc_id"]
-    return tokens.mapInArrow(run, schema).repartitionByRange(*order).sortWithinPartitions(*order).select(tokens.columns)
+    telling = staged(tokens.mapInArrow(run, schema), "telling-terms")
+    return telling.repartitionByRange(*order).sortWithinPartitions(*order).select(tokens.columns)
 
 
 PIECES = [StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType()),
@@ -195,26 +242,28 @@ def packed(docs: DataFrame, ranks_path: str, window: int = 1024) -> DataFrame:
     wherever they stand in the input.
     """
     ranks_file = Path(ranks_path).read_bytes()
+    vocabulary = len(ranks_file.splitlines()) + 1
+    kind = id_type(vocabulary)
     ship_package(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"], *PIECES])
     encoded = StructType([docs.schema["doc_id"], StructField("ids", BinaryType())])
 
     def encode(batches):
-        for batch in slices(batches):
-            ids = [token_ids(ranks_file, t).tobytes() for t in batch.column("text").to_pylist()]
+        for batch in light_slices(batches):
+            ids = [token_ids(ranks_file, t).astype(kind).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=encoded.names)
 
     tokens = staged(docs.select("doc_id", "text").mapInArrow(encode, encoded), "token-ids")
-    corpus = corpus_of(tokens, len(ranks_file.splitlines()) + 1)
+    corpus = corpus_of(tokens, vocabulary)
 
     def run(batches):
         next_id = TaskContext.get().partitionId() << 40
         for batch in slices(batches, SHARD_ROWS):
-            ids = unpacked(batch)
+            ids = unpacked(batch, kind)
             lengths = [len(x) for x in ids]
             rows = list(filled(lengths, Shard(ids, corpus), window))
             doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*rows))
-            pieces = [ids[d][s:s + n].tobytes() for d, s, n, _, _ in rows]
+            pieces = [ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary()),
                  pa.array(np.array(lengths)[doc]), pa.array(sequence + next_id), pa.array(offset)], names=schema.names)
