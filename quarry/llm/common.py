@@ -44,13 +44,13 @@ def free_names(df: DataFrame, *bases: str) -> list[str]:
     return out
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
+def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """``df`` written once to the cluster's shared folder, with ``options`` of Parquet, and read back.
 
     Later passes read the files instead of repeating the work, also after an executor is lost.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -223,7 +223,7 @@ def by_content(tokens: DataFrame, corpus: Corpus) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topic), pa.array(detail)], names=schema.names)
 
     order = ["topic", "detail", "doc_id"]
-    telling = staged(tokens.mapInArrow(run, schema), "telling-terms")
+    telling = staged(tokens.mapInArrow(run, schema), "telling-terms", compression="zstd")
     return telling.repartitionByRange(*order).sortWithinPartitions(*order).select(tokens.columns)
 
 
@@ -253,7 +253,7 @@ def packed(docs: DataFrame, ranks_path: str, window: int = 1024) -> DataFrame:
             ids = [token_ids(ranks_file, t).astype(kind).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=encoded.names)
 
-    tokens = staged(docs.select("doc_id", "text").mapInArrow(encode, encoded), "token-ids")
+    tokens = staged(docs.select("doc_id", "text").mapInArrow(encode, encoded), "token-ids", compression="zstd")
     corpus = corpus_of(tokens, vocabulary)
 
     def run(batches):
