@@ -58,6 +58,20 @@ def test_neighbouring_texts_share_a_sequence():
     assert shard.scores(5).tolist() == [0] * 6
 
 
+def test_scores_are_those_of_bm25():
+    """Made-up token ids, some in most documents and many in a few; every pair is scored term by term."""
+    draw = np.random.default_rng(5)
+    docs = [np.minimum(draw.zipf(1.3, draw.integers(1, 80)), 900).astype("<u2") for _ in range(120)]
+    shard, mean = packing.Shard(docs), np.mean([len(d) for d in docs])
+    df = {t: sum(t in d for d in docs) for t in np.unique(np.concatenate(docs))}
+    telling = {t: np.log((120 - n + 0.5) / (n + 0.5)) for t, n in df.items() if 1 < n < 60}
+    assert len(shard.term) and shard.common.any()  # rare and common terms are scored in different ways
+    for seed in range(0, 120, 7):
+        want = [sum(telling[t] * (d == t).sum() * 2.2 / ((d == t).sum() + 1.2 * (0.25 + 0.75 * len(d) / mean))
+                    for t in np.unique(docs[seed]) if t in telling) for d in docs]
+        np.testing.assert_allclose(shard.scores(seed), want, rtol=1e-4, atol=1e-4)
+
+
 def test_related_texts_meet_from_all_over_the_input(spark, documents, monkeypatch):
     """Texts on 40 made-up topics; those of one topic are far apart in the table."""
     monkeypatch.setattr(packing, "SHARD_ROWS", 16)
