@@ -1,7 +1,7 @@
 """User functions: checked table transforms, per-group functions and Python predicates.
 
 Python runs only inside tasks, on Arrow batches (``applyInPandas``, ``mapInPandas``,
-``pandas_udf``); Spark partitions and shuffles the work.
+``mapInArrow``, ``pandas_udf``); Spark partitions and shuffles the work.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Protocol
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def apply_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame],
 def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                schema: StructType | str, combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                partial_schema: StructType | str | None = None, max_group_rows: int = 100_000,
-               salt_on: Sequence[str] | None = None) -> DataFrame:
+               salt_on: Sequence[str] | None = None, arrays: bool = False) -> DataFrame:
     """Split by key, apply ``fn`` to each part, gather.
 
     Without ``combine`` each whole group goes to ``fn`` in one call. With ``combine`` the function
@@ -43,17 +45,79 @@ def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame],
     ``combine`` merges a group's partial rows into the result. Every group is then cut into
     sub-groups of about ``max_group_rows`` (by a hash of ``salt_on`` columns), summarised on many
     tasks and combined, so a key holding a large share of the rows never lands whole in one task.
+    Rows without a key then belong to no group.
+
+    A frame for every part costs some milliseconds, which many small groups do not repay. With
+    ``arrays`` the functions are called for every part too, but get its columns other than the keys
+    as a dict of NumPy arrays, and return one tuple: the values of the result's columns after the keys.
     """
     ship_package(df.sparkSession)
+
+    def each(rows: DataFrame, by: Sequence[str], fn: Callable, schema: StructType | str) -> DataFrame:
+        if arrays:
+            return _each_part(rows, by, keys, fn, schema)
+        call = fn if by == keys else lambda pdf: fn(pdf.drop(columns=["_salt"]))
+        return rows.groupBy(*by).applyInPandas(call, schema)
+
     if combine is None:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    sized = df.join(sizes, list(keys))
-    n_parts = F.ceil(F.col("_rows") / F.lit(max_group_rows))
+        return each(df, keys, fn, schema)
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_group_rows)
+    # Each large group has many rows, so there are few of them.
+    keyed = df.where(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]))
+    sized = keyed.join(F.broadcast(large), list(keys), "left")
+    n_parts = F.coalesce(F.ceil(F.col("_rows") / F.lit(max_group_rows)), F.lit(1))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_on or df.columns)]), n_parts)
-    partial = sized.withColumn("_salt", salt).drop("_rows").groupBy(*keys, "_salt").applyInPandas(
-        lambda pdf: fn(pdf.drop(columns=["_salt"])), partial_schema or schema)
-    return partial.groupBy(*keys).applyInPandas(combine, schema)
+    partial = each(sized.withColumn("_salt", salt).drop("_rows"), [*keys, "_salt"], fn, partial_schema or schema)
+    return each(partial, keys, combine, schema)
+
+
+def _each_part(df: DataFrame, by: Sequence[str], keys: Sequence[str], fn: Callable[[dict[str, np.ndarray]], tuple],
+               schema: StructType | str) -> DataFrame:
+    """One row for each group of equal ``by``: its ``keys`` and what ``fn`` makes of its other columns.
+
+    Groups come sorted, many to an Arrow batch; a task holds one batch and the group that it ends in.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [c for c in df.columns if c not in by]
+
+    def run(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+        out = to_arrow_schema(schema)
+
+        def results(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+            columns = {c: rows.column(c).to_numpy() for c in names}
+            made = [fn({c: v[a:b] for c, v in columns.items()}) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            found = [rows.column(k).take(pa.array(bounds[:-1])).combine_chunks() for k in keys]
+            found += [pa.array(v, type=f.type, from_pandas=True) for v, f in zip(zip(*made), list(out)[len(keys):])]
+            return pa.RecordBatch.from_arrays([v.cast(f.type) for v, f in zip(found, out)], names=out.names)
+
+        held = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ends = pa.Table.from_batches([*[b.slice(b.num_rows - 1) for b in held[-1:]], batch])
+            starts = _starts(ends, by)[1:] - len(held[-1:])
+            if len(starts):
+                rows = pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+                before = rows.num_rows - int(starts[-1])
+                yield results(rows, np.concatenate([[0], starts + before]))
+                held = []
+            held.append(batch.slice(starts[-1] if len(starts) else 0))
+        if held:
+            rows = pa.Table.from_batches(held)
+            yield results(rows, np.array([0, rows.num_rows]))
+
+    return df.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, schema)
+
+
+def _starts(rows: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """Places at which a row differs from the one before in ``by``, and 0. A null equals a null."""
+    new = np.zeros(rows.num_rows, dtype=bool)
+    new[0] = True
+    for c in by:
+        code = rows.column(c).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new[1:] |= code[1:] != code[:-1]
+    return np.flatnonzero(new)
 
 
 def value_predicate(fn: Callable[[pd.Series], pd.Series]) -> Callable[[Column], Column]:

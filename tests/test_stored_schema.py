@@ -1,5 +1,6 @@
 """Checks of a table see the columns and types of its files; row counts do not depend on partitions."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,20 @@ def test_map_groups_splits_every_group_alike(spark):
     assert {tuple(r) for r in got.collect()} == {(1, sum(range(900))), (2, sum(range(900, 1000)))}
 
 
+def test_map_groups_calls_the_function_for_every_small_group(spark):
+    """Made-up rows: groups with null parts in their key, one longer than an Arrow batch, one cut into parts."""
+    df = spark.range(60_000).select(F.when(F.col("id") < 25_000, F.lit("long")).when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("k"),
+                                    (F.col("id") % 2).alias("j"), F.when(F.col("id") % 3 > 0, F.timestamp_micros("id")).cast("timestamp_ntz").alias("t"), "id")
+    most = lambda part: (len(part["id"]), part["id"].sum(), np.fmax.reduce(part["t"]))
+    merge = lambda part: (part["n"].sum(), part["total"].sum(), np.fmax.reduce(part["last"]))
+    want = df.groupBy("k", "j").agg(F.count("id").alias("n"), F.sum("id").alias("total"), F.max("t").alias("last"))
+    schema = "k string, j long, n long, total long, last timestamp_ntz"
+    whole = udf.map_groups(df, ["k", "j"], most, schema, arrays=True)
+    cut = udf.map_groups(df, ["k", "j"], most, schema, combine=merge, max_group_rows=1000, salt_on=["id"], arrays=True)
+    for got, rows in ((whole, want), (cut, want.where("k is not null"))):
+        assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+
+
 def test_failed_rules_are_all_counted(spark):
     report = spark.range(50).select(F.col("id").alias("rule"), F.lit(False).alias("success"))
     with pytest.raises(quality.ValidationError, match="^50 rule"):
