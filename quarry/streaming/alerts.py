@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ def late_alerts(at: dict[str, float | None]) -> dict[str, tuple[float, float | N
     return {} if at["written"] is None or at["lag"] is None else {"LATE": (at["written"] + at["lag"], None)}
 
 
+def moments(seconds: Sequence[float | None]) -> np.ndarray:
+    return np.array([None if s is None else round(s * 1e6) for s in seconds], dtype="datetime64[us]")
+
+
 def alert_changes(rows: DataFrame, key: str, times: Sequence[str], rules: Rules, until: datetime | None = None) -> DataFrame:
     """Changes of alerts: ``key``, ``alert``, ``alerted_at``, ``resolved_at``, and ``withdrawn`` if it no longer holds.
 
@@ -58,8 +63,8 @@ def alert_changes(rows: DataFrame, key: str, times: Sequence[str], rules: Rules,
         at, told = (list(state.get[:-1]), json.loads(state.get[-1])) if state.exists else ([None] * len(times), {})
         if not state.hasTimedOut:
             for frame in frames:
-                newest = [None if pd.isna(v) else float(v) for v in frame[list(times)].max()]
-                at = [max((t for t in pair if t is not None), default=None) for pair in zip(at, newest)]
+                newest = [np.fmax.reduce(frame[t].to_numpy(dtype=float)) for t in times]
+                at = [old if np.isnan(new) else float(new) if old is None else max(old, float(new)) for old, new in zip(at, newest)]
         now = state.getCurrentProcessingTimeMs() / 1000
         due = {name: when for name, when in rules(dict(zip(times, at))).items() if when[0] <= last}
         holds = {name: list(when) for name, when in due.items() if when[0] <= now}
@@ -71,11 +76,9 @@ def alert_changes(rows: DataFrame, key: str, times: Sequence[str], rules: Rules,
             state.setTimeoutDuration(max(int(min(waits) * 1000) + 1, 1))
         if not changes:
             return
-        found = pd.DataFrame(changes, columns=["alert", "alerted_at", "resolved_at", "withdrawn"])
-        for column in ("alerted_at", "resolved_at"):
-            found[column] = pd.to_datetime(found[column].astype("float64").mul(1e6).round(), unit="us")
-        found.insert(0, key, group[0])
-        yield found
+        names, alerted, resolved, withdrawn = zip(*changes)
+        yield pd.DataFrame({key: [group[0]] * len(names), "alert": names, "alerted_at": moments(alerted), "resolved_at": moments(resolved),
+                            "withdrawn": withdrawn})
 
     out = f"{key} string, alert string, alerted_at timestamp_ntz, resolved_at timestamp_ntz, withdrawn boolean"
     state = ", ".join(f"`{t}` double" for t in times) + ", told string"
@@ -104,15 +107,20 @@ def write_times(events: DataFrame, policies: DataFrame) -> DataFrame:
 def started(changes: DataFrame, table: str, checkpoint: str, every: str) -> StreamingQuery:
     """Add changes to ``table`` until the returned query is stopped. Timers are looked at ``every`` so often, also while
     nothing arrives. After a stop it goes on from ``checkpoint``."""
-    return changes.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=every).foreachBatch(
-        lambda batch, epoch: None if batch.isEmpty() else _write_batch(batch, epoch, table)).start()
+    def sink(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()  # looking for a first row would run the rules of all keys once more
+        if not batch.isEmpty():
+            _write_batch(batch, epoch, table)
+        batch.unpersist()
+
+    return changes.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=every).foreachBatch(sink).start()
 
 
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a batch finds nothing new, then stop the query. Timers keep such queries busy for ever, so Spark itself
-    never calls them done."""
+    never calls them done. The first batch may be one that the last stop cut short; it does not look for new rows."""
     try:
-        while not query.exception() and not any(p.numInputRows == 0 for p in query.recentProgress):
+        while not query.exception() and not any(p.numInputRows == 0 for p in query.recentProgress[1:]):
             time.sleep(0.2)
     finally:
         query.stop()

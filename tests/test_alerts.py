@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,24 @@ def test_silence_is_reported(spark, tmp_dir):
         query.stop()
     (n, (row,)), = [f for f in found if f[1]]
     assert n > 0 and row["alert"] == "LATE" and abs(row["alerted_at"] - now - timedelta(seconds=12)) < timedelta(milliseconds=1)
+
+
+def test_catching_up_goes_on_after_a_batch_that_was_cut_short():
+    """A made-up query: it repeats an empty batch, then reads five rows, then finds nothing."""
+    class Query:
+        rows, seen, stopped = [0, 5, 0], 0, None
+
+        @property
+        def recentProgress(self):
+            self.seen += 1
+            return [SimpleNamespace(numInputRows=n) for n in self.rows[:self.seen]]
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            self.stopped = self.seen
+
+    query = Query()
+    alerts.catch_up(query)
+    assert query.stopped == 3
